@@ -23,7 +23,7 @@ def read_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's raw ``@timestamp`` text, the time it denotes and its display form."""
     hits = export.unwrap_hits(src.hit_export(spark, data_dir))
-    raw = F.col("hit._source.@timestamp")
+    raw = export.timestamp_text(F.col("hit._source.@timestamp"))
     return hits.select(
         "line_id",
         F.col("hit_pos").cast("int").alias("hit_pos"),

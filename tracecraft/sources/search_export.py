@@ -56,38 +56,57 @@ HIT = T.StructType(
         T.StructField("_id", _S),
         T.StructField("_score", T.DoubleType()),
         T.StructField("_source", SOURCE),
-        T.StructField("_corrupt", _S),
     ]
 )
 
-# Strict JSON: single quotes (Python literals) and other leniencies are errors.
+# Strict JSON: single quotes (Python literals), NaN and other leniencies are errors.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
 
 
+def _parse_one_value(line: Column, schema: T.DataType) -> Column:
+    """The line parsed as exactly one JSON value of ``schema``, else null.
+
+    The line is wrapped in brackets and parsed as an array: text after the
+    first value then makes the array malformed or longer than one, which a
+    plain parse of the line would ignore. A field of an unexpected type is
+    read as null without invalidating the rest of the hit.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.when(F.size(wrapped) == 1, wrapped[0])
+
+
 def _classify(line: Column) -> tuple[Column, Column]:
-    """(hits array or null, reason the line is invalid or null)."""
+    """(hits array or null, reason the line is invalid or null); one JSON parse per line."""
     text = F.trim(line)
     is_obj = text.startswith("{") & text.endswith("}")
     is_arr = text.startswith("[") & text.endswith("]")
-    one = F.from_json(line, HIT, JSON_OPTIONS)
-    many = F.from_json(line, T.ArrayType(HIT), JSON_OPTIONS)
-    hits = F.when(is_obj & one["_corrupt"].isNull(), F.array(one)).when(is_arr, many)
-    sources_ok = F.forall(hits, lambda h: h["_source"].isNotNull())
+    hits = F.when(is_obj, F.array(_parse_one_value(line, HIT))).when(is_arr, _parse_one_value(line, T.ArrayType(HIT)))
+    parsed = F.when(is_obj, hits[0].isNotNull()).otherwise(hits.isNotNull())
+    sources_ok = F.forall(hits, lambda h: h.isNotNull() & h["_source"].isNotNull())
     reason = (
         F.when(line.isNull() | (text == ""), F.lit("blank line"))
         .when(line.rlike(r"^\s*[\[{]\s*u?'"), F.lit("python literal, not JSON"))
         .when(~(is_obj | is_arr), F.lit("not a JSON object or array, or truncated"))
-        .when(hits.isNull(), F.lit("malformed or truncated JSON"))
+        .when(~parsed, F.lit("malformed or truncated JSON, or more than one value"))
         .when(~sources_ok, F.lit("hit without an object _source"))
     )
     return F.when(reason.isNull(), hits), reason
 
 
+# How a JSON number with a fraction or exponent reads back as text (Java's double rendering).
+_DOUBLE_TEXT = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
+
+
+def timestamp_text(raw: Column) -> Column:
+    """``@timestamp`` as text, with numbers in plain digits (``1.5E12`` becomes ``1500000000000``)."""
+    plain = F.regexp_replace(raw.try_cast("decimal(38,9)").cast("string"), r"\.?0+\z", "")
+    return F.when(raw.rlike(_DOUBLE_TEXT), F.coalesce(plain, raw)).otherwise(raw)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``hits`` (array of parsed hits, null when invalid) and ``reason`` (null when valid)."""
     hits, reason = _classify(F.col("line"))
@@ -140,7 +159,7 @@ def hit_documents(lines: DataFrame) -> DataFrame:
 
     return hits.select(
         F.col("hit._id").alias("doc_id"),
-        parse_event_time(s["@timestamp"]).alias("event_time"),
+        parse_event_time(timestamp_text(s["@timestamp"])).alias("event_time"),
         s["@version"].alias("doc_version"),
         s["activity_id"].alias("activity_id"),
         s["beat"].alias("beat"),
