@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracecraft.operators import assess, reports
 from tracecraft.operators.normalize import event_uid
-from tracecraft.session import materialize, run_dir
+from tracecraft.session import materialize, read_written, run_dir
 from tracecraft.sources import events as src
 from tracecraft.sources.sinks import bulk_lines
 
@@ -132,7 +132,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in panels.items():
         path = f"{base}/{name}"
         df.write.parquet(path)
-        rows.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        rows.append(read_written(spark, path, df.schema).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("panel"), "n_rows", F.lit(path).alias("path")
         ))
     out = rows[0]
@@ -165,8 +165,9 @@ def alert_index_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the alert store without rerun copies; returns the rewritten store."""
     stored = src.stored_alerts(spark, data_dir)
     path = run_dir(spark, "alert-index-deduped")
-    dedupe_alerts(stored).write.parquet(path)
-    return spark.read.parquet(path)
+    deduped = dedupe_alerts(stored)
+    deduped.write.parquet(path)
+    return read_written(spark, path, deduped.schema)
 
 
 def bulk_export_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tracecraft.operators.custom import detect_user_rules, rule_events, skipped_
 from tracecraft.operators.detect import detect, rule_channels
 from tracecraft.operators.normalize import normalize_events as normalize, timed_events, with_event_date
 from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules, proc, net
-from tracecraft.session import materialize, run_dir
+from tracecraft.session import materialize, read_written, run_dir
 from tracecraft.sources import events as src
 from tracecraft.sources.sinks import upsert_alerts, write_alerts, write_by_channel as write_partitioned
 
@@ -52,7 +52,7 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = with_event_date(normalize(src.winlog_events(spark, data_dir)))
     path = run_dir(spark, "normalized-events")
     events.write.partitionBy("event_date").parquet(path)
-    return spark.read.parquet(path).select(*S.NORMALIZED_COLUMNS)
+    return read_written(spark, path, events.schema).select(*S.NORMALIZED_COLUMNS)
 
 
 def rule_alerts(spark: SparkSession, data_dir: str, rule_id: str) -> DataFrame:
@@ -147,8 +147,9 @@ def backfill_alerts(events: DataFrame, profile: str = "corrected") -> DataFrame:
     return detect(events, builtin_rules(profile), profile).select(*S.ALERT_COLUMNS)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*S.ALERT_COLUMNS)
+def _write_and_read(alerts: DataFrame, store: str) -> DataFrame:
+    write_alerts(alerts, store)
+    return read_written(alerts.sparkSession, store, alerts.schema).select(*S.ALERT_COLUMNS)
 
 
 def detect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +160,7 @@ def detect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     whole history, not slices. A rerun of the same days replaces them.
     """
     events = prepared_events(spark, data_dir, builtin_rules())
-    store = run_dir(spark, "alerts")
-    write_alerts(backfill_alerts(events), store)
-    return _stored(spark, store)
+    return _write_and_read(backfill_alerts(events), run_dir(spark, "alerts"))
 
 
 def detect_literal_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +170,7 @@ def detect_literal_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     R11 may repeat an event. For side-by-side comparison with the corrected run.
     """
     events = prepared_events(spark, data_dir, builtin_rules("literal"))
-    store = run_dir(spark, "literal-alerts")
-    write_alerts(backfill_alerts(events, "literal"), store)
-    return _stored(spark, store)
+    return _write_and_read(backfill_alerts(events, "literal"), run_dir(spark, "literal-alerts"))
 
 
 STORE_FIRST_END = dt.datetime(2026, 10, 22, tzinfo=dt.timezone.utc)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tracecraft.functions.time import display_time, parse_event_time as to_event_time
 from tracecraft.operators.normalize import normalize_events, with_event_date
-from tracecraft.session import run_dir
+from tracecraft.session import read_written, run_dir
 from tracecraft.sources import events as src
 from tracecraft.sources import search_export as export
 from tracecraft.sources.sinks import merge_min
 
+QUARANTINE_SCHEMA = "line_id bigint, file_name string, reason string, bucket int"
 INGESTED_COLUMNS = ["event_uid", "doc_id", "ts", "host", "log_name", "event_id", "record_number", "image", "destination_port"]
 
 
@@ -55,6 +56,6 @@ def ingest_hit_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("line_id", "file_name", "reason")
+    return read_written(spark, path, QUARANTINE_SCHEMA).select("line_id", "file_name", "reason")
 
 

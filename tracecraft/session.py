@@ -39,7 +39,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return read_written(spark, path, df.schema)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back Parquet files a job wrote, with the schema it wrote them with.
+
+    An empty result leaves no data files to infer a schema from; with the
+    schema given it reads back as an empty frame.
+    """
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
