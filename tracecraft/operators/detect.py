@@ -1,9 +1,9 @@
 """Rule evaluation: normalised events in, tagged alerts out.
 
 All row rules of all requested profiles are evaluated in one projection over
-one scan: each branch contributes ``when(predicate, label)`` to an array that
-is exploded, so an event matching k branches yields k alerts and the table is
-read once however many rules run. Correlation rules run as joins and are
+one scan: each branch contributes ``when(predicate, label)`` to an array whose
+non-null labels are exploded, so an event matching k branches yields k alerts
+and the table is read once however many rules run. Correlation rules run as joins and are
 appended with ``unionByName``.
 """
 
@@ -50,12 +50,11 @@ def detect_row_rules(events: DataFrame, rules: list[Rule]) -> DataFrame | None:
     branches = [(b, r) for r in rules if r.is_row_rule for b in r.branches]
     if not branches:
         return None
-    any_hit = F.lit(False)
-    for b, _ in branches:
-        any_hit = any_hit | F.coalesce(b, F.lit(False))
-    hits = F.array(*[F.when(b, _label(r)) for b, r in branches])
-    exploded = events.where(any_hit).select(*ALERT_FIELDS, F.explode(hits).alias("hit"))
-    return exploded.where(F.col("hit").isNotNull()).select(*ALERT_FIELDS, "hit.*")
+    # Each predicate is evaluated once per event; only the labels of matching
+    # branches survive the filter, so the explode emits one row per alert.
+    labels = F.array(*[F.when(b, _label(r)) for b, r in branches])
+    hits = F.filter(labels, lambda h: h.isNotNull())
+    return events.select(*ALERT_FIELDS, F.explode(hits).alias("hit")).select(*ALERT_FIELDS, "hit.*")
 
 
 def detect(events: DataFrame, rules: list[Rule] | None = None, profile: str = "corrected") -> DataFrame:
