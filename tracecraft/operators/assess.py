@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecraft.schema import BUILTIN_RULE_TACTICS
@@ -90,15 +90,20 @@ def host_progression(alert_hosts: DataFrame, tagged: DataFrame, scope: Sequence[
     )
 
 
-def host_assessment(coverage: DataFrame, progression: DataFrame, min_coverage: float = 1.0, min_order: float = 0.7) -> DataFrame:
+def verdict(coverage: Column, order_score: Column, min_coverage: float = 1.0, min_order: float = 0.7) -> Column:
     """``likely`` when coverage and order both reach their thresholds, else ``unlikely``.
 
     The thresholds are uncalibrated parameters; a null order score is ``unlikely``.
     """
-    likely = (F.col("coverage") >= F.lit(min_coverage)) & (F.col("order_score") >= F.lit(min_order))
+    likely = (coverage >= F.lit(min_coverage)) & (order_score >= F.lit(min_order))
+    return F.when(F.coalesce(likely, F.lit(False)), F.lit("likely")).otherwise(F.lit("unlikely"))
+
+
+def host_assessment(coverage: DataFrame, progression: DataFrame, min_coverage: float = 1.0, min_order: float = 0.7) -> DataFrame:
+    """Per host: ``coverage``, ``order_score`` and the ``verdict`` they give."""
     return coverage.join(progression, "host").select(
         "host",
         "coverage",
         "order_score",
-        F.when(F.coalesce(likely, F.lit(False)), F.lit("likely")).otherwise(F.lit("unlikely")).alias("verdict"),
+        verdict(F.col("coverage"), F.col("order_score"), min_coverage, min_order).alias("verdict"),
     )

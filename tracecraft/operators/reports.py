@@ -72,17 +72,16 @@ def tactic_series(tagged: DataFrame, tactic_dim: DataFrame, bucket: dt.timedelta
     """Alerts per known tactic and epoch-aligned bucket, zero-filled: ``tactic, bucket_start, n``.
 
     The range runs from the earliest to the latest occupied bucket over all
-    tactics. The grid is built from the ten-row tactic dimension and one
-    ``sequence`` per tactic; its size is tactics times buckets in range.
+    tactics. Each row of the tactic dimension expands to one ``sequence`` over
+    that range, whose ends are scalar subqueries, so the grid needs no join:
+    its size is tactics times buckets in range.
     """
     counted = tagged.where(F.col("ts").isNotNull()).select("tactic", bucket_start("ts", bucket).alias("bucket_start"))
     counts = counted.groupBy("tactic", "bucket_start").agg(F.count(F.lit(1)).alias("n"))
-    bounds = counts.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).where(F.col("lo").isNotNull())
-    dim = bounded_broadcast(tactic_dim.select("tactic"), MAX_TACTICS)
+    lo = counts.select(F.min("bucket_start")).scalar()
+    hi = counts.select(F.max("bucket_start")).scalar()
     step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(bucket.total_seconds()))
-    grid = dim.join(F.broadcast(bounds), how="inner").select(
-        "tactic", F.explode(F.sequence("lo", "hi", step)).alias("bucket_start")
-    )
+    grid = tactic_dim.select("tactic", F.explode(F.sequence(lo, hi, step)).alias("bucket_start"))
     return grid.join(counts, ["tactic", "bucket_start"], "left").select(
         "tactic", "bucket_start", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracecraft import schema as S
 from tracecraft.functions.time import SLICE_WIDTH, bucket_start
 from tracecraft.operators import correlate
-from tracecraft.operators.assess import host_assessment, host_coverage, host_progression, with_known_tactics
+from tracecraft.operators.assess import host_coverage, host_progression, verdict, with_known_tactics
 from tracecraft.operators.custom import detect_user_rules, rule_events, skipped_rules
 from tracecraft.operators.detect import detect, rule_channels
 from tracecraft.operators.normalize import normalize_events as normalize, timed_events, with_event_date
@@ -220,12 +220,13 @@ def host_assessment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = alerts.groupBy("host").agg(F.count(F.lit(1)).alias("n_alerts"))
     cov = host_coverage(alerts.select("host"), tagged)
     prog = host_progression(alerts.select("host"), tagged)
-    verdict = host_assessment(cov, prog)
     return (
         counts.join(cov, "host")
         .join(prog, "host")
-        .join(verdict.select("host", "verdict"), "host")
-        .select("host", "n_alerts", "n_tactics", "coverage", "concordant", "discordant", "order_score", "verdict")
+        .select(
+            "host", "n_alerts", "n_tactics", "coverage", "concordant", "discordant", "order_score",
+            verdict(F.col("coverage"), F.col("order_score")).alias("verdict"),
+        )
     )
 
 
