@@ -177,3 +177,23 @@ def test_distinct_hosts_estimate_within_five_percent(spark, data_root, scale):
     assert set(approx) == set(exact)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n, (k, approx[k], n)
+
+
+def test_user_rules_with_nothing_runnable(spark):
+    import datetime as dt
+
+    from helpers import raw_events
+    from tracecraft.operators.custom import detect_user_rules, rule_events, rule_fields, runnable_rules
+    from tracecraft.schema import USER_RULE
+
+    when = dt.datetime(2026, 10, 12, tzinfo=pyref.UTC)
+    rules = spark.createDataFrame(
+        [("U-1", 1, "off", SYSMON, [1], "Image", "x", False, ["Execution"], ["T"], 30, False, None, when),
+         ("U-2", 1, "bad", SYSMON, [1], "Image", "(", False, ["Execution"], ["T"], 30, True, None, when)],
+        USER_RULE,
+    )
+    raw = raw_events(spark, [{"doc_id": "d1", "event_time": when, "computer_name": "H", "log_name": SYSMON,
+                              "event_id": 1, "record_number": "1", "event_data": {"Image": "x.exe"}}])
+    runnable = runnable_rules(rules)
+    assert rule_fields(runnable) == []
+    assert detect_user_rules(rule_events(raw, runnable, rule_fields(runnable)), rules).count() == 0

@@ -43,16 +43,48 @@ def skipped_rules(rules: DataFrame) -> DataFrame:
     return latest_rules(rules).where(F.col("reason").isNotNull()).select("rule_id", "version", "name", "reason")
 
 
-def _field_value(field: Column) -> Column:
-    """The ``event_data`` field named by ``field``, as text."""
+def _field_value(field: Column, names: list[str]) -> Column:
+    """The ``event_data`` field named by ``field``, as text, among ``names``."""
     value = F.lit(None).cast("string")
-    for name in S.EVENT_DATA_FIELDS:
+    for name in names:
         value = F.when(field == name, F.col(f"event_data.{name}")).otherwise(value)
     return value
 
 
-def rule_events(raw: DataFrame) -> DataFrame:
-    """Deduplicated events keeping the whole ``event_data`` record, as user rules may read any field."""
+def runnable_rules(rules: DataFrame) -> DataFrame:
+    """Latest versions that can run, one row per event code they read."""
+    return latest_rules(rules).where(F.col("reason").isNull()).select(
+        "rule_id",
+        F.col("version").alias("rule_version"),
+        F.col("log_name").alias("r_log_name"),
+        F.explode(F.array_distinct("event_ids")).alias("r_event_id"),
+        "field",
+        "pattern",
+        F.coalesce("negate", F.lit(False)).alias("negate"),
+        F.array_distinct("tactics").alias("tactics"),
+        F.array_distinct("techniques").alias("techniques"),
+    )
+
+
+def rule_fields(runnable: DataFrame) -> list[str]:
+    """The ``event_data`` fields runnable rules read; at most the schema's field names."""
+    named = {r["field"] for r in runnable.select("field").distinct().collect()}
+    return [f for f in S.EVENT_DATA_FIELDS if f in named]
+
+
+def rule_events(raw: DataFrame, runnable: DataFrame | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Deduplicated events for user rules, keeping the ``event_data`` fields rules read.
+
+    With ``runnable`` only documents of a (channel, event code) some rule
+    reads are kept, by a broadcast semi-join before the deduplicating shuffle;
+    copies of an event share both, so the pruning is exact. ``fields`` limits
+    the ``event_data`` fields carried through the shuffle (default: all).
+    """
+    if runnable is not None:
+        kinds = bounded_broadcast(runnable.select("r_log_name", "r_event_id").distinct(), MAX_RULES)
+        raw = raw.join(kinds, (raw["log_name"] == kinds["r_log_name"]) & (raw["event_id"] == kinds["r_event_id"]), "left_semi")
+    names = list(S.EVENT_DATA_FIELDS) if fields is None else fields
+    data = F.struct(*[F.col(f"event_data.{n}").alias(n) for n in names])
     host = resolved_host()
     rows = raw.select(
         event_uid(host, F.col("log_name"), F.col("record_number"), F.col("event_time")).alias("event_uid"),
@@ -61,7 +93,7 @@ def rule_events(raw: DataFrame) -> DataFrame:
         host.alias("host"),
         "log_name",
         "event_id",
-        "event_data",
+        data.alias("event_data"),
     )
     best = rows.groupBy("event_uid").agg(F.min(F.struct("doc_id", "ts", "host", "log_name", "event_id", "event_data")).alias("r"))
     return best.select("event_uid", "r.*")
@@ -70,25 +102,17 @@ def rule_events(raw: DataFrame) -> DataFrame:
 def detect_user_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Matches of the runnable latest user rules, tagged like built-in alerts.
 
-    ``events`` come from ``rule_events``. One row per ``(rule_id,
-    event_uid)``: ``rule_version, host, ts, tactics, techniques``, the label
-    arrays without repeats in first-seen order. A null field never matches,
+    ``events`` come from ``rule_events`` and carry at least the fields the
+    rules read. One row per ``(rule_id, event_uid)``: ``rule_version, host,
+    ts, tactics, techniques``, the label arrays without repeats in first-seen
+    order. A null field never matches,
     with or without ``negate``.
     """
-    runnable = latest_rules(rules).where(F.col("reason").isNull()).select(
-        "rule_id",
-        F.col("version").alias("rule_version"),
-        F.col("log_name").alias("r_log_name"),
-        F.explode(F.array_distinct("event_ids")).alias("r_event_id"),
-        "field",
-        "pattern",
-        F.coalesce("negate", F.lit(False)).alias("negate"),
-        F.array_distinct("tactics").alias("tactics"),
-        F.array_distinct("techniques").alias("techniques"),
-    )
+    runnable = runnable_rules(rules)
+    names = events.schema["event_data"].dataType.names
     small = bounded_broadcast(runnable, MAX_RULES)
     cond = (events["log_name"] == small["r_log_name"]) & (events["event_id"] == small["r_event_id"])
-    joined = events.join(small, cond).withColumn("_value", _field_value(F.col("field")))
+    joined = events.join(small, cond).withColumn("_value", _field_value(F.col("field"), names))
     hit = F.regexp_like(F.col("_value"), F.col("pattern"))
     matched = joined.where(F.col("_value").isNotNull() & F.when(F.col("negate"), ~hit).otherwise(hit))
     return matched.select("rule_id", "event_uid", "rule_version", "host", "ts", "tactics", "techniques")

@@ -17,7 +17,7 @@ from tracecraft import schema as S
 from tracecraft.functions.time import SLICE_WIDTH, bucket_start
 from tracecraft.operators import correlate
 from tracecraft.operators.assess import host_coverage, host_progression, verdict, with_known_tactics
-from tracecraft.operators.custom import detect_user_rules, rule_events, skipped_rules
+from tracecraft.operators.custom import detect_user_rules, rule_events, rule_fields, runnable_rules, skipped_rules
 from tracecraft.operators.detect import detect, rule_channels
 from tracecraft.operators.normalize import normalize_events as normalize, timed_events, with_event_date
 from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules, proc, net
@@ -284,4 +284,6 @@ def custom_rule_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = src.user_rules(spark, data_dir)
     skipped_rules(rules).write.parquet(run_dir(spark, "skipped-user-rules"))
-    return detect_user_rules(rule_events(src.winlog_events(spark, data_dir)), rules)
+    runnable = runnable_rules(rules)
+    events = rule_events(src.winlog_events(spark, data_dir), runnable, rule_fields(runnable))
+    return detect_user_rules(events, rules)
