@@ -287,3 +287,12 @@ def custom_rule_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     runnable = runnable_rules(rules)
     events = rule_events(src.winlog_events(spark, data_dir), runnable, rule_fields(runnable))
     return detect_user_rules(events, rules)
+
+
+def skipped_user_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest user-rule versions that cannot run, with the reason: ``rule_id, version, name, reason``.
+
+    Reasons: disabled, null pattern, a pattern the regex engine rejects, or a
+    field that events do not carry. Lets rule authors see why a rule is silent.
+    """
+    return skipped_rules(src.user_rules(spark, data_dir))
