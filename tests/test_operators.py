@@ -115,3 +115,25 @@ def test_event_times_and_buckets(spark):
     times = [BASE + dt.timedelta(minutes=29, seconds=59, microseconds=999_999), BASE + dt.timedelta(minutes=30)]
     starts = _values(spark, lambda c: bucket_start(c, dt.timedelta(minutes=30)), times, "v timestamp")
     assert [s.astimezone(UTC) for s in starts] == [BASE, BASE + dt.timedelta(minutes=30)]
+
+
+def test_field_compare(spark):
+    from tracecraft.functions.text import field_compare
+
+    ports = ["3389", "445", "junk", None]
+    assert _values(spark, lambda c: field_compare(c, "=", 3389), ports) == [True, False, None, None]
+    assert _values(spark, lambda c: field_compare(c, ">=", 1000), ports) == [True, False, None, None]
+    assert _values(spark, lambda c: field_compare(c, "!=", "445"), ports) == [True, False, True, None]
+
+    def both(c):
+        return field_compare(c, ">", 400) & field_compare(c, "<", 500)
+
+    assert _values(spark, both, ports) == [False, True, None, None]
+
+
+def test_union_matches_keeps_duplicates(spark):
+    from tracecraft.operators.detect import union_matches
+
+    a = spark.createDataFrame([("e1", 1)], "event_uid string, n int")
+    b = spark.createDataFrame([(1, "e1"), (2, "e2")], "n int, event_uid string")
+    assert sorted(tuple(r) for r in union_matches(a, b).collect()) == [("e1", 1), ("e1", 1), ("e2", 2)]

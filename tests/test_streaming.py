@@ -95,3 +95,24 @@ def test_stream_correlate_equals_batch_pairs(spark, events_dir):
     cols = ["m_uid", "e_uid", "source_ip", "destination_ip", "m_ts", "e_ts"]
     got = streams.stream_correlate(spark, events_dir)
     assert _rows(got, cols) == _rows(detection.followed_by(spark, events_dir), cols)
+
+
+def test_stream_detect_since_limits_history(spark, events_dir, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tracecraft.operators.normalize import timed_events
+    from tracecraft.session import stream_path
+    from tracecraft.sources.events import winlog_events
+
+    since = dt.datetime(2026, 10, 20, tzinfo=dt.timezone.utc)
+    store, checkpoint = f"{scratch}/alerts", f"{scratch}/checkpoint"
+    q = live.stream_detect(live.read_event_stream(spark, stream_path(events_dir, "winlog_events")), store, checkpoint, since=since)
+    q.awaitTermination()
+    got = spark.read.parquet(store)
+    events = timed_events(winlog_events(spark, events_dir)).where(F.col("ts") >= F.lit(since))
+    want = detection.backfill_alerts(events)
+    keys = ["rule_id", "event_uid"]
+    assert got.where(F.col("ts") < F.lit(since)).count() == 0
+    assert _rows(got, keys) == _rows(want, keys)

@@ -31,6 +31,31 @@ def field_matches(field: ColumnLike, pattern: str, negate: bool = False) -> Colu
     return ~hit if negate else hit
 
 
+_COMPARISONS = {
+    "=": lambda a, b: a == b,
+    "!=": lambda a, b: a != b,
+    ">=": lambda a, b: a >= b,
+    "<=": lambda a, b: a <= b,
+    ">": lambda a, b: a > b,
+    "<": lambda a, b: a < b,
+}
+
+
+def field_compare(field: ColumnLike, op: str, value) -> Column:
+    """``field <op> value`` for ``=``, ``!=``, ``>=``, ``<=``, ``>``, ``<``; combine results with ``&`` and ``|``.
+
+    A numeric ``value`` compares the field as a number, so text such as a
+    port converts first (junk text is null and fails the test). A null field
+    fails every comparison, ``!=`` included.
+    """
+    if op not in _COMPARISONS:
+        raise ValueError(f"unknown comparison {op!r}")
+    c = _col(field)
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        c = text_to_number(c) if isinstance(value, int) else c.try_cast("double")
+    return _COMPARISONS[op](c, F.lit(value))
+
+
 def matches_any(field: ColumnLike, patterns: Sequence[str]) -> Column:
     """True when the text matches at least one pattern; one alternation, one scan.
 

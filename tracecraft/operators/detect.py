@@ -45,6 +45,16 @@ def _finish(alerts: DataFrame) -> DataFrame:
     )
 
 
+def union_matches(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of a rule's branch results by column name; an event in two branches appears twice."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def detect_row_rules(events: DataFrame, rules: list[Rule]) -> DataFrame | None:
     """Single pass over ``events`` for every branch of every row rule."""
     branches = [(b, r) for r in rules if r.is_row_rule for b in r.branches]
@@ -75,10 +85,7 @@ def detect(events: DataFrame, rules: list[Rule] | None = None, profile: str = "c
             parts.append(tag_alerts(rule.correlate(events), rule))
     if not parts:
         raise ValueError("no rules to run")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _finish(out)
+    return _finish(union_matches(*parts))
 
 
 def rule_channels(rules: list[Rule]) -> tuple[str, ...] | None:
