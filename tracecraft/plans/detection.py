@@ -56,9 +56,17 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_alerts(spark: SparkSession, data_dir: str, rule_id: str) -> DataFrame:
-    """Alerts of one built-in rule under both profiles, with a ``profile`` column."""
+    """Alerts of one built-in rule under both profiles, with a ``profile`` column.
+
+    A correlation rule reads its events on both sides of a join, so they are
+    deduplicated and written once first; a row rule reads them in one pass.
+    """
     rules = [builtin_rule(rule_id, p) for p in PROFILES]
-    return detect(_timed(spark, data_dir, rules), rules).select(*RULE_OUTPUT)
+    if all(r.is_row_rule for r in rules):
+        events = _timed(spark, data_dir, rules)
+    else:
+        events = prepared_events(spark, data_dir, rules)
+    return detect(events, rules).select(*RULE_OUTPUT)
 
 
 def _rule_query(rule_id: str, doc: str):
