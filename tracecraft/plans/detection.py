@@ -226,8 +226,8 @@ def host_assessment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tactics = src.tactic_order(spark, data_dir)
     tagged = with_known_tactics(alerts, tactics)
     counts = alerts.groupBy("host").agg(F.count(F.lit(1)).alias("n_alerts"))
-    cov = host_coverage(alerts.select("host"), tagged)
-    prog = host_progression(alerts.select("host"), tagged)
+    cov = host_coverage(counts, tagged)
+    prog = host_progression(counts, tagged)
     return (
         counts.join(cov, "host")
         .join(prog, "host")
