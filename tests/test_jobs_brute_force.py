@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 import pyref
+from conftest import scale_dir
 from helpers import normalized, ts
 from tracecraft.operators import correlate
 from tracecraft.plans import dashboard, detection
@@ -17,7 +18,7 @@ SCALES = ("sf0.01", "odd")
 
 
 def _dir(data_root, scale):
-    return os.path.join(data_root, scale)
+    return scale_dir(data_root, scale)
 
 
 def expected_user_rule_hits(data_dir):

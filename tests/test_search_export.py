@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import scale_dir
 from oracle import rows_of_spark
 from tracecraft.functions.time import display_time, parse_event_time
 from tracecraft.plans import ingest
@@ -136,7 +137,7 @@ def lines_frame(spark, lines):
 
 
 def table_lines(data_root, scale):
-    t = pq.read_table(os.path.join(data_root, scale, "hit_export.parquet"), columns=["line_id", "line"])
+    t = pq.read_table(os.path.join(scale_dir(data_root, scale), "hit_export.parquet"), columns=["line_id", "line"])
     return list(zip(t.column("line_id").to_pylist(), t.column("line").to_pylist()))
 
 
@@ -174,13 +175,13 @@ def test_invalid_lines_get_a_reason(spark):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_read_search_export_matches_python(spark, data_root, scale):
-    got = rows_of_spark(ingest.read_search_export(spark, os.path.join(data_root, scale)))
+    got = rows_of_spark(ingest.read_search_export(spark, scale_dir(data_root, scale)))
     assert got == expected_read(table_lines(data_root, scale))
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_parse_event_time_matches_python(spark, data_root, scale):
-    df = ingest.parse_event_time(spark, os.path.join(data_root, scale))
+    df = ingest.parse_event_time(spark, scale_dir(data_root, scale))
     assert times_of(df) == expected_times(table_lines(data_root, scale))
 
 
