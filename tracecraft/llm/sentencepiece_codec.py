@@ -19,6 +19,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -28,8 +29,10 @@ LETTER = "[A-Za-z\u00c0-\u024f]"
 NORMAL, BYTE = 1, 6
 NEVER = np.iinfo(np.int64).max
 #: Characters of new words that are indexed at once, and that are remembered between batches.
-INDEX_CHARS = 1 << 20
-REMEMBER_CHARS = 1 << 23
+INDEX_CHARS = 1 << 19
+REMEMBER_CHARS = 1 << 22
+#: Characters of text that are split into words at once.
+SPLIT_CHARS = 1 << 21
 #: Longer words are merged pair by pair instead.
 LONG_WORD = 200
 #: Slots of a table that tells most pairs that never merge; a prime number.
@@ -44,8 +47,8 @@ class Numbers(dict):
         return number
 
 
-class Codec:
-    """Encodes and decodes with one model, given as the bytes of its file."""
+class Encoder:
+    """Encodes with one model, given as the bytes of its file."""
 
     def __init__(self, model: bytes):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -64,13 +67,9 @@ class Codec:
         ends = f"{SPACE}*{LETTER}+(?=[{re.escape(marks)}])|" if marks else ""
         self.word = re.compile(f"{ends}{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.byte_ids = np.zeros(256, np.int32)
-        self.plain = [b""] * (self.size + 1)
         for i, p in enumerate(proto.pieces):
             if p.type == BYTE:
                 self.byte_ids[int(p.piece[1:-1], 16)] = i
-                self.plain[i] = bytes([int(p.piece[1:-1], 16)])
-            elif p.type == NORMAL:
-                self.plain[i] = p.piece.replace(SPACE, " ").encode()
         order = {s: n for n, s in enumerate(sorted({proto.pieces[i].score for i in self.ids.values()}, reverse=True))}
         self.rank = {p: order[proto.pieces[i].score] for p, i in self.ids.items()}
         self._learn_merges()
@@ -289,15 +288,25 @@ class Codec:
         words = np.cumsum([0, *map(len, split)])
         return ids, np.concatenate([[0], ends])[words]
 
+
+class Decoder:
+    """Decodes with one model, given as the bytes of its file."""
+
+    def __init__(self, model: bytes):
+        pieces = sentencepiece_model_pb2.ModelProto.FromString(model).pieces
+        self.plain = [
+            bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b""
+            for p in pieces
+        ]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; ids without text, such as control pieces, add nothing."""
         text = b"".join([self.plain[i] for i in ids.tolist()]).decode("utf-8", "replace")
         return text.removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
-def codec(model: bytes) -> Codec:
-    return Codec(model)
+#: One for each worker process, which keeps what it has learned from one batch to the next.
+encoder, decoder = lru_cache(maxsize=1)(Encoder), lru_cache(maxsize=1)(Decoder)
 
 
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -311,9 +320,12 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts = codec(model.value).encode(batch.column(1).to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "ids"])
+            size = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy()) // SPLIT_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(size)) + 1), batch.num_rows]
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:]) if a < b):
+                ids, starts = encoder(model.value).encode(part.column(1).to_pylist())
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["id", "ids"])
 
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return plain.mapInArrow(run, "id long, ids array<int>")
@@ -329,7 +341,7 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(1)
-            texts = [codec(model.value).decode(r.values.to_numpy()) if r.is_valid else "" for r in rows]
+            texts = [decoder(model.value).decode(r.values.to_numpy()) if r.is_valid else "" for r in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), rows, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, text string")
