@@ -305,8 +305,15 @@ class Decoder:
         return text.removeprefix(" ")
 
 
-#: One for each worker process, which keeps what it has learned from one batch to the next.
-encoder, decoder = lru_cache(maxsize=1)(Encoder), lru_cache(maxsize=1)(Decoder)
+@lru_cache(maxsize=1)
+def encoder(model: bytes) -> Encoder:
+    """One for each worker process, which keeps the words it has met from one batch to the next."""
+    return Encoder(model)
+
+
+@lru_cache(maxsize=1)
+def decoder(model: bytes) -> Decoder:
+    return Decoder(model)
 
 
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
