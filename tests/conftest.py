@@ -34,11 +34,3 @@ def small_dir(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def scale_dir(data_root: str, scale: str) -> str:
-    """Folder of one table set below ``TEST_DATA_DIR``; tests of a set that is not there are skipped."""
-    path = os.path.join(data_root, scale)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {scale} tables under {data_root}")
-    return path

@@ -5,6 +5,9 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import os
+
+import pytest
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -47,4 +50,12 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-__all__ = ["raw_events", "normalized", "collect_set", "ts", "F"]
+def scale_dir(data_root: str, scale: str) -> str:
+    """Folder of one table set below ``TEST_DATA_DIR``; tests of a set that is not there are skipped."""
+    path = os.path.join(data_root, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under {data_root}")
+    return path
+
+
+__all__ = ["scale_dir", "raw_events", "normalized", "collect_set", "ts", "F"]

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import pyref
-from conftest import scale_dir
+from helpers import scale_dir
 from helpers import normalized, ts
 from tracecraft.operators import correlate
 from tracecraft.plans import dashboard, detection

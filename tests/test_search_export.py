@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from helpers import scale_dir
 from oracle import rows_of_spark
 from tracecraft.functions.time import display_time, parse_event_time
 from tracecraft.plans import ingest

@@ -14,10 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecraft.schema import BUILTIN_RULE_TACTICS
-from tracecraft.session import bounded_broadcast
 
-# A tactic dimension larger than this is not a tactic list; it is joined by shuffle.
-MAX_TACTICS = 1_000
 
 
 def with_known_tactics(alerts: DataFrame, tactic_dim: DataFrame) -> DataFrame:
@@ -26,7 +23,7 @@ def with_known_tactics(alerts: DataFrame, tactic_dim: DataFrame) -> DataFrame:
     Adds ``tactic`` and ``tactic_rank``; labels not in ``tactic_dim`` (other
     case, trailing spaces, unknown names) are dropped.
     """
-    dim = bounded_broadcast(tactic_dim.select("tactic", "tactic_rank"), MAX_TACTICS)
+    dim = tactic_dim.select("tactic", "tactic_rank")
     exploded = alerts.withColumn("tactic", F.explode(F.array_distinct("tactics")))
     return exploded.join(dim, "tactic", "inner")
 

@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 
 from tracecraft import schema as S
 from tracecraft.operators.normalize import event_uid, resolved_host
-from tracecraft.session import bounded_broadcast
 
-# Rule tables are written by people; beyond this many active versions they are joined by shuffle.
-MAX_RULES = 10_000
 
 
 def latest_rules(rules: DataFrame) -> DataFrame:
@@ -81,7 +78,7 @@ def rule_events(raw: DataFrame, runnable: DataFrame | None = None, fields: list[
     the ``event_data`` fields carried through the shuffle (default: all).
     """
     if runnable is not None:
-        kinds = bounded_broadcast(runnable.select("r_log_name", "r_event_id").distinct(), MAX_RULES)
+        kinds = runnable.select("r_log_name", "r_event_id").distinct()
         raw = raw.join(kinds, (raw["log_name"] == kinds["r_log_name"]) & (raw["event_id"] == kinds["r_event_id"]), "left_semi")
     names = list(S.EVENT_DATA_FIELDS) if fields is None else fields
     data = F.struct(*[F.col(f"event_data.{n}").alias(n) for n in names])
@@ -110,7 +107,7 @@ def detect_user_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     """
     runnable = runnable_rules(rules)
     names = events.schema["event_data"].dataType.names
-    small = bounded_broadcast(runnable, MAX_RULES)
+    small = runnable
     cond = (events["log_name"] == small["r_log_name"]) & (events["event_id"] == small["r_event_id"])
     joined = events.join(small, cond).withColumn("_value", _field_value(F.col("field"), names))
     hit = F.regexp_like(F.col("_value"), F.col("pattern"))

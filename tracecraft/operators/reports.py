@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from tracecraft.functions.time import HOUR, bucket_start, to_micros
 from tracecraft.operators.normalize import resolved_host
-from tracecraft.session import bounded_broadcast
 
-MAX_TACTICS = 1_000
 
 
 def alert_view(stored: DataFrame) -> DataFrame:
@@ -38,7 +36,7 @@ def alert_view(stored: DataFrame) -> DataFrame:
 def tactic_counts(tagged: DataFrame, tactic_dim: DataFrame) -> DataFrame:
     """Alerts carrying each known tactic, zeros included: ``tactic_rank, tactic, n``."""
     counts = tagged.groupBy("tactic").agg(F.count(F.lit(1)).alias("n"))
-    dim = bounded_broadcast(tactic_dim.select("tactic_rank", "tactic"), MAX_TACTICS)
+    dim = tactic_dim.select("tactic_rank", "tactic")
     return dim.join(counts, "tactic", "left").select(
         "tactic_rank", "tactic", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
@@ -146,7 +144,3 @@ def drill_down(
     if end is not None:
         cond = cond & (F.col("ts") < F.lit(end))
     return alerts.where(cond)
-
-
-def bucket_micros(bucket: dt.timedelta) -> int:
-    return to_micros(bucket)

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecraft.functions.time import display_time, parse_event_time as to_event_time
-from tracecraft.operators.normalize import normalize_events, with_event_date
-from tracecraft.session import read_written, run_dir
+from tracecraft import schema as S
+from tracecraft.operators.detect import rule_channels
+from tracecraft.operators.normalize import normalize_events, timed_events, with_event_date
+from tracecraft.plans.detection import backfill_alerts
+from tracecraft.rules import builtin_rules
+from tracecraft.session import materialize, read_written, run_dir
 from tracecraft.sources import events as src
 from tracecraft.sources import search_export as export
-from tracecraft.sources.sinks import merge_min
+from tracecraft.sources import shipped
+from tracecraft.sources.sinks import merge_min, upsert_alerts
 
-QUARANTINE_SCHEMA = "line_id bigint, file_name string, reason string, bucket int"
+#: Parts of the quarantine store; a merge rewrites only those of the files it brings.
+QUARANTINE_BUCKETS = 64
+QUARANTINE_SCHEMA = "line_key string, line_id bigint, file_name string, reason string, bucket int"
 INGESTED_COLUMNS = ["event_uid", "doc_id", "ts", "host", "log_name", "event_id", "record_number", "image", "destination_port"]
 
 
@@ -34,6 +41,15 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine(bad: DataFrame, store: str) -> DataFrame:
+    """Add rejected lines (``line_id, file_name, reason``) to a store, each line of a file once."""
+    rows = bad.select(
+        F.sha2(F.concat_ws("\n", "file_name", "line_id"), 256).alias("line_key"), "line_id", "file_name", "reason",
+        F.pmod(F.hash("file_name"), F.lit(QUARANTINE_BUCKETS)).alias("bucket"),
+    )
+    return merge_min(rows, store, key="line_key", order="line_id", partition="bucket")
+
+
 def ingest_lines(lines: DataFrame, events_store: str, quarantine_store: str) -> DataFrame:
     """Validate, unwrap and normalise export lines into the event store; returns the store.
 
@@ -42,8 +58,7 @@ def ingest_lines(lines: DataFrame, events_store: str, quarantine_store: str) ->
     events and merged by ``event_uid``, keeping the smallest ``doc_id``;
     ingesting the same lines again adds nothing to either store.
     """
-    bad = lines.transform(export.invalid_lines).withColumn("bucket", F.lit(0))
-    merge_min(bad, quarantine_store, key="line_id", order="file_name", partition="bucket")
+    quarantine(lines.transform(export.invalid_lines), quarantine_store)
     events = with_event_date(normalize_events(export.hit_documents(lines)))
     return merge_min(events, events_store, key="event_uid", order="doc_id", partition="event_date")
 
@@ -59,3 +74,18 @@ def quarantine_table(spark: SparkSession, path: str) -> DataFrame:
     return read_written(spark, path, QUARANTINE_SCHEMA).select("line_id", "file_name", "reason")
 
 
+def detect_lines(lines: DataFrame, alert_store: str, quarantine_store: str) -> DataFrame:
+    """Run all built-in rules on shipped documents and merge the alerts into a lasting store; returns the store.
+
+    Lines that hold no document are set aside with a reason. Reading the same
+    lines again adds nothing to either store.
+    """
+    quarantine(shipped.rejected_lines(lines), quarantine_store)
+    events = materialize(timed_events(shipped.shipped_documents(lines), rule_channels(builtin_rules())), "shipped-events")
+    return upsert_alerts(backfill_alerts(events), alert_store)
+
+
+def detect_shipped_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the log shipper's raw lines to tagged alerts."""
+    base = run_dir(spark, "shipped-docs")
+    return detect_lines(src.shipped_docs(spark, data_dir), f"{base}/alerts", f"{base}/quarantine").select(*S.ALERT_COLUMNS)

@@ -210,7 +210,3 @@ def complete_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     events = timed_events(src.winlog_events(spark, data_dir)).select("event_uid", "ts")
     done = slices.complete_slices(events, AS_OF)
     return done.groupBy("slice_start").agg(F.count(F.lit(1)).alias("n_events"))
-
-
-def network_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _events(spark, data_dir).where(net())

@@ -447,7 +447,34 @@ SELECT event_uid, tactics, techniques, min(doc_id) AS doc_id, count(*) AS copies
        arg_min(record_number, doc_id) AS record_number
 FROM a GROUP BY event_uid, tactics, techniques"""
 
+ALERT_PREVALENCE_SQL = f"""
+WITH alerts AS ({DETECT_BACKFILL_SQL}), events AS ({NORMALIZED_EVENTS_SQL}),
+named AS (
+    SELECT a.*, lower(string_split(image, chr(92))[-1]) AS program, lower(string_split(parent_image, chr(92))[-1]) AS parent
+    FROM alerts a JOIN events e USING (event_uid)
+)
+SELECT rule_id, program, parent, count(*) AS n_alerts, count(DISTINCT host) AS n_hosts,
+       count(DISTINCT host) / (SELECT count(DISTINCT host) FROM events WHERE ts IS NOT NULL)::DOUBLE AS host_share,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM named GROUP BY rule_id, program, parent
+"""
+
+HOST_ALERT_BURST_SQL = f"""
+WITH alerts AS (
+    SELECT host, floor(epoch_us(ts) / 3600000000)::BIGINT AS hour FROM ({ALERT_INDEX_DEDUPE_SQL}) WHERE ts IS NOT NULL
+),
+span AS (SELECT max(hour) - min(hour) + 1 AS hours FROM alerts),
+totals AS (SELECT host, count(*) AS total FROM alerts GROUP BY host),
+hourly AS (SELECT host, hour, count(*) AS n_alerts FROM alerts GROUP BY host, hour)
+SELECT h.host, make_timestamp(hour * 3600000000) AS hour_start, n_alerts,
+       total / hours::DOUBLE AS usual_rate, n_alerts / (total / hours::DOUBLE) AS ratio
+FROM hourly h JOIN totals t ON h.host IS NOT DISTINCT FROM t.host, span
+WHERE n_alerts >= 3 AND n_alerts * hours >= 10 * total
+"""
+
 QUERIES = {
+    "alert_prevalence": ALERT_PREVALENCE_SQL,
+    "host_alert_burst": HOST_ALERT_BURST_SQL,
     "normalize_events": NORMALIZED_EVENTS_SQL,
     "detect_backfill": DETECT_BACKFILL_SQL,
     "detect_literal_replay": DETECT_LITERAL_REPLAY_SQL,

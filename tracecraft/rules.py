@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,6 @@ class Rule:
     correlate: Callable[[DataFrame], DataFrame] | None = None
     duration: dt.timedelta = SLICE
     profile: str = "corrected"
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def is_row_rule(self) -> bool:
@@ -160,7 +159,7 @@ def _row_branches(rule_id: str, profile: str) -> tuple[Column, ...]:
         return (proc() & unquoted,)
     if rule_id == "R14":
         names = "(sethc|utilman|osk|narrator|magnify)\\.exe"
-        pattern = "$.* .*" + names if literal else "(?i) .*" + names
+        pattern = "$.* .*" + names if literal else "(?is) .*" + names
         return (proc() & _re("command_line", pattern),)
     if rule_id == "R15":
         return (proc() & _re("image", "wsmprovhost.exe") & _re("parent_image", "svchost.exe"),)

@@ -104,6 +104,8 @@ TACTIC_ORDER = T.StructType(
     ]
 )
 
+SHIPPED_DOC = T.StructType([T.StructField("line_id", _L), T.StructField("file_name", _S), T.StructField("line", _S)])
+
 HIT_EXPORT = T.StructType(
     [
         T.StructField("line_id", _L),

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared working folder and size-checked broadcasts."""
+"""Session-level helpers: the shared working folder and results written to it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -68,14 +67,3 @@ def stream_path(data_dir: str, table: str) -> str:
     table is one file or a folder of files.
     """
     return table_path(data_dir, table) + "*"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged, so the planner falls back
-    to a shuffled join instead of shipping an unbounded table to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -53,3 +53,7 @@ def tactic_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hit_export", S.HIT_EXPORT)
+
+
+def shipped_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shipped_docs", S.SHIPPED_DOC)

@@ -65,36 +65,8 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-
-
-def _parse_one_value(line: Column, schema: T.DataType) -> Column:
-    """The line parsed as exactly one JSON value of ``schema``, else null.
-
-    The line is wrapped in brackets and parsed as an array: text after the
-    first value then makes the array malformed or longer than one, which a
-    plain parse of the line would ignore. A field of an unexpected type is
-    read as null without invalidating the rest of the hit.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
-    return F.when(F.size(wrapped) == 1, wrapped[0])
-
-
-def _classify(line: Column) -> tuple[Column, Column]:
-    """(hits array or null, reason the line is invalid or null); one JSON parse per line."""
-    text = F.trim(line)
-    is_obj = text.startswith("{") & text.endswith("}")
-    is_arr = text.startswith("[") & text.endswith("]")
-    hits = F.when(is_obj, F.array(_parse_one_value(line, HIT))).when(is_arr, _parse_one_value(line, T.ArrayType(HIT)))
-    parsed = F.when(is_obj, hits[0].isNotNull()).otherwise(hits.isNotNull())
-    sources_ok = F.forall(hits, lambda h: h.isNotNull() & h["_source"].isNotNull())
-    reason = (
-        F.when(line.isNull() | (text == ""), F.lit("blank line"))
-        .when(line.rlike(r"^\s*[\[{]\s*u?'"), F.lit("python literal, not JSON"))
-        .when(~(is_obj | is_arr), F.lit("not a JSON object or array, or truncated"))
-        .when(~parsed, F.lit("malformed or truncated JSON, or more than one value"))
-        .when(~sources_ok, F.lit("hit without an object _source"))
-    )
-    return F.when(reason.isNull(), hits), reason
+# White space that JSON allows around a value.
+JSON_SPACE = " \t\r\n"
 
 
 # How a JSON number with a fraction or exponent reads back as text (Java's double rendering).
@@ -108,9 +80,34 @@ def timestamp_text(raw: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``hits`` (array of parsed hits, null when invalid) and ``reason`` (null when valid)."""
-    hits, reason = _classify(F.col("line"))
-    return lines.withColumns({"hits": hits, "reason": reason})
+    """Adds ``hits`` (array of parsed hits, null when invalid) and ``reason`` (null when valid).
+
+    Each line is parsed once, as an array of arrays of hits, with the brackets it
+    lacks put around it: text after a first value then makes the array malformed
+    or longer than one, which a plain parse of the line would ignore. A field of
+    an unexpected type is read as null without invalidating the rest of the hit.
+    """
+    text = F.btrim("line", F.lit(JSON_SPACE))
+    single = text.startswith("{") & text.endswith("}")
+    several = text.startswith("[") & text.endswith("]")
+    wrapped = F.when(single, F.concat(F.lit("[["), text, F.lit("]]"))).when(several, F.concat(F.lit("["), text, F.lit("]")))
+    parsed = lines.withColumns({
+        "_parsed": F.from_json(wrapped, T.ArrayType(T.ArrayType(HIT)), JSON_OPTIONS),
+        "_kind": F.when(single, "single").when(several, "several"),
+        "_blank": F.coalesce(text == "", F.lit(True)),
+    })
+    hits = F.when(F.size("_parsed") == 1, F.col("_parsed")[0])
+    hits = F.when((F.col("_kind") == "several") | (F.size(hits) == 1), hits)
+    reason = (
+        F.when(F.col("_blank"), "blank line")
+        .when(F.col("line").rlike(r"^\s*[\[{]\s*u?'"), "python literal, not JSON")
+        .when(F.col("_kind").isNull(), "not a JSON object or array, or truncated")
+        .when(hits.isNull() | F.exists(hits, lambda h: h.isNull()), "malformed or truncated JSON, or more than one value")
+        .when(F.exists(hits, lambda h: h["_source"].isNull()), "hit without an object _source")
+    )
+    return parsed.withColumn("reason", reason).withColumn("hits", F.when(F.col("reason").isNull(), hits)).drop(
+        "_parsed", "_kind", "_blank"
+    )
 
 
 def unwrap_hits(lines: DataFrame) -> DataFrame:
@@ -187,9 +184,10 @@ def hit_documents(lines: DataFrame) -> DataFrame:
 
 
 def read_export_files(spark, path: str) -> DataFrame:
-    """Export files as lines (``line_id`` is the line's offset-based id within the scan).
+    """Export files as lines, to start from raw files instead of a table of lines.
 
-    Use this to start from raw export files instead of a table of lines.
+    ``line_id`` comes from the file's name and the line, so a line keeps it however
+    often and with whatever other files it is read.
     """
     text = spark.read.text(path).select(F.col("value").alias("line"), F.input_file_name().alias("file_name"))
-    return text.withColumn("line_id", F.monotonically_increasing_id())
+    return text.withColumn("line_id", F.xxhash64("file_name", "line"))

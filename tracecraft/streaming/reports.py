@@ -11,9 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracecraft import schema as S
 from tracecraft.functions.time import HOUR, bucket_start
 from tracecraft.operators.reports import alert_view
-from tracecraft.session import bounded_broadcast
 
-MAX_TACTICS = 1_000
 
 
 def read_alert_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -27,7 +25,7 @@ def tactic_bucket_counts(alerts: DataFrame, tactic_dim: DataFrame, bucket: dt.ti
     count per tactic and bucket, so it grows with the time span, not with the
     number of alerts.
     """
-    dim = bounded_broadcast(tactic_dim.select("tactic"), MAX_TACTICS)
+    dim = tactic_dim.select("tactic")
     view = alert_view(alerts).where(F.col("ts").isNotNull())
     tagged = view.withColumn("tactic", F.explode(F.array_distinct("tactics"))).join(dim, "tactic")
     return tagged.groupBy("tactic", bucket_start("ts", bucket).alias("bucket_start")).agg(
