@@ -60,11 +60,11 @@ def detect_row_rules(events: DataFrame, rules: list[Rule]) -> DataFrame | None:
     branches = [(b, r) for r in rules if r.is_row_rule for b in r.branches]
     if not branches:
         return None
-    # Each predicate is evaluated once per event; only the labels of matching
-    # branches survive the filter, so the explode emits one row per alert.
+    # Each predicate is evaluated once per event, in generated code; the labels of
+    # branches that do not match are null and go right after the explode.
     labels = F.array(*[F.when(b, _label(r)) for b, r in branches])
-    hits = F.filter(labels, lambda h: h.isNotNull())
-    return events.select(*ALERT_FIELDS, F.explode(hits).alias("hit")).select(*ALERT_FIELDS, "hit.*")
+    hits = events.select(*ALERT_FIELDS, F.explode(labels).alias("hit")).where(F.col("hit").isNotNull())
+    return hits.select(*ALERT_FIELDS, "hit.*")
 
 
 def detect(events: DataFrame, rules: list[Rule] | None = None, profile: str = "corrected") -> DataFrame:

@@ -88,9 +88,14 @@ def normalize_events(raw: DataFrame) -> DataFrame:
     return deduplicate(event_columns(raw)).select(*S.NORMALIZED_COLUMNS)
 
 
-def timed_events(raw: DataFrame, channels: tuple[str, ...] | None = None) -> DataFrame:
+def timed_events(
+    raw: DataFrame, channels: tuple[str, ...] | None = None, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """Normalised events that carry a time, as every rule and time window needs.
 
+    ``columns`` names those that the caller needs, ``event_uid`` always being one;
+    others are neither read nor shuffled. By default all are there.
+
     The time and the channel are both part of ``event_uid``, so all copies of an
     event agree on them: filtering on them before deduplication is exact and
     keeps the shuffle to the rows that can matter. The filters reach the scan.
@@ -98,7 +103,8 @@ def timed_events(raw: DataFrame, channels: tuple[str, ...] | None = None) -> Dat
     rows = raw.where(F.col("event_time").isNotNull())
     if channels is not None:
         rows = rows.where(F.col("log_name").isin(*channels))
-    return deduplicate(event_columns(rows)).select(*S.NORMALIZED_COLUMNS)
+    wanted = S.NORMALIZED_COLUMNS if columns is None else list(dict.fromkeys(["event_uid", *columns]))
+    return deduplicate(event_columns(rows).select(*dict.fromkeys([*wanted, "doc_id"]))).select(*wanted)
 
 
 def with_event_date(df: DataFrame, ts: str = "ts") -> DataFrame:

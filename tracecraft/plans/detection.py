@@ -28,9 +28,14 @@ from tracecraft.sources.sinks import upsert_alerts, write_alerts, write_by_chann
 RULE_OUTPUT = ["profile", "rule_id", "event_uid", "host", "ts", "log_name", "event_id", "record_number", "tactics", "techniques"]
 
 
-def _timed(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
+#: What the correlation joins read of process starts and of network connections.
+PROCESS_COLUMNS = ("ts", "host", "log_name", "event_id", "image", "parent_image", "process_guid", "parent_process_guid")
+NETWORK_COLUMNS = ("ts", "log_name", "event_id", "source_ip", "source_port", "destination_ip", "destination_port")
+
+
+def _timed(spark: SparkSession, data_dir: str, rules=None, columns: tuple[str, ...] | None = None) -> DataFrame:
     raw = src.winlog_events(spark, data_dir)
-    return timed_events(raw, rule_channels(rules) if rules else None)
+    return timed_events(raw, rule_channels(rules) if rules else None, columns)
 
 
 def prepared_events(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
@@ -239,7 +244,7 @@ def host_assessment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _proc_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _timed(spark, data_dir, [builtin_rule("R01")]).where(proc())
+    return _timed(spark, data_dir, [builtin_rule("R01")], PROCESS_COLUMNS).where(proc())
 
 
 def children_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +254,7 @@ def children_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _net_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _timed(spark, data_dir, [builtin_rule("R04")]).where(net())
+    return _timed(spark, data_dir, [builtin_rule("R04")], NETWORK_COLUMNS).where(net())
 
 
 def followed_by(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,8 @@ def clock_skew_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, rule_id: str = "R01") -> DataFrame:
-    return timed_events(src.winlog_events(spark, data_dir), builtin_rule(rule_id).channels)
+    columns = ("log_name", "event_id", "image", "command_line")
+    return timed_events(src.winlog_events(spark, data_dir), builtin_rule(rule_id).channels, columns)
 
 
 def text_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +199,7 @@ def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with each 30-minute slice holding it, slice ends included."""
-    events = timed_events(src.winlog_events(spark, data_dir)).select("event_uid", "ts")
+    events = timed_events(src.winlog_events(spark, data_dir), columns=("ts",))
     return slices.assign_slices(events, closed="both").select("event_uid", "slice_start", "slice_end")
 
 
@@ -207,6 +208,6 @@ AS_OF = dt.datetime(2026, 10, 25, 12, tzinfo=UTC)
 
 def complete_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts of the 30-minute slices that had ended before the release time."""
-    events = timed_events(src.winlog_events(spark, data_dir)).select("event_uid", "ts")
+    events = timed_events(src.winlog_events(spark, data_dir), columns=("ts",))
     done = slices.complete_slices(events, AS_OF)
     return done.groupBy("slice_start").agg(F.count(F.lit(1)).alias("n_events"))

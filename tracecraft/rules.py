@@ -248,13 +248,16 @@ def rpc_activity(profile: str) -> Callable[[DataFrame], DataFrame]:
         mapper, dynamic = _rpc_sides(events)
         if profile == "corrected":
             return has_follower(mapper, dynamic)
-        pairs = followed_by(mapper, dynamic)
         day = to_micros(dt.timedelta(days=1))
-        midnight = F.floor(
-            (F.unix_micros(_c("m_ts")) + F.lit(to_micros(dt.timedelta(minutes=2)))) / F.lit(day)
-        ) * F.lit(day)
-        kept = pairs.where(
-            (_slice("m_ts") == _slice("e_ts")) & (F.unix_micros(_c("e_ts")) < midnight)
+
+        def midnight(ts: str) -> Column:
+            soon = F.unix_micros(_c(ts)) + F.lit(to_micros(dt.timedelta(minutes=2)))
+            return F.floor(soon / F.lit(day)) * F.lit(day)
+
+        # Only calls of the last two minutes before midnight can have a follower before it.
+        mapper = mapper.where(F.unix_micros(_c("ts")) < midnight("ts"))
+        kept = followed_by(mapper, dynamic).where(
+            (_slice("m_ts") == _slice("e_ts")) & (F.unix_micros(_c("e_ts")) < midnight("m_ts"))
         ).select(_c("m_uid").alias("event_uid"))
         return mapper.join(kept, "event_uid", "inner")
 
