@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tracecraft.llm import ann, exact_search, vectors
+from tracecraft.llm import ann, exact_search
 from tracecraft.llm.ann import chi_square_limit, nearest_neighbours
 from tracecraft.llm.exact_search import top_inner_products
 
