@@ -91,8 +91,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     single = text.startswith("{") & text.endswith("}")
     several = text.startswith("[") & text.endswith("]")
     wrapped = F.when(single, F.concat(F.lit("[["), text, F.lit("]]"))).when(several, F.concat(F.lit("["), text, F.lit("]")))
-    parsed = lines.withColumns({
-        "_parsed": F.from_json(wrapped, T.ArrayType(T.ArrayType(HIT)), JSON_OPTIONS),
+    # Exploding an array of one keeps later steps from parsing again wherever they use the result.
+    once = F.explode(F.array(F.from_json(wrapped, T.ArrayType(T.ArrayType(HIT)), JSON_OPTIONS)))
+    parsed = lines.withColumn("_parsed", once).withColumns({
         "_kind": F.when(single, "single").when(several, "several"),
         "_blank": F.coalesce(text == "", F.lit(True)),
     })
