@@ -16,7 +16,7 @@ from tracecraft.session import materialize
 #: Most vectors in one pack of candidates and of queries, which bounds a task's memory.
 PACK_ROWS = 8192
 QUERY_ROWS = 1024
-PACK = "dim int, ids binary, data binary"
+PACK = "pack long, dim int, ids binary, data binary"
 
 
 def valid_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -38,15 +38,15 @@ def pack(vectors: DataFrame, rows: int, build: Callable[[np.ndarray, np.ndarray]
     """
     groups = max(1, math.ceil(vectors.count() / rows))
     dealt = vectors.withColumn("pack", F.pmod(F.xxhash64("id", "vector"), F.lit(groups)))
-    names = ["dim", "ids", "data", *[c.split()[0] for c in extra.split(",") if c]]
+    names = ["pack", "dim", "ids", "data", *[c.split()[0] for c in extra.split(",") if c]]
 
     def run(table: pa.Table) -> pa.Table:
         dim = table.column("dim")[0].as_py()
         ids = table.column("id").to_numpy().astype(np.int64)
         data = table.column("vector").combine_chunks().values.to_numpy(zero_copy_only=False).reshape(-1, dim)
         ids, data, *more = build(ids, data)
-        values = [dim, ids.astype("<i8").tobytes(), data.astype("<f8").tobytes(), *more]
-        kinds = [pa.int32(), pa.binary(), pa.binary()] + [pa.binary()] * len(more)
+        values = [table.column("pack")[0].as_py(), dim, ids.astype("<i8").tobytes(), data.astype("<f8").tobytes(), *more]
+        kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()] + [pa.binary()] * len(more)
         return pa.table([pa.array([v], k) for v, k in zip(values, kinds)], names=names)
 
     return dealt.groupBy("pack", "dim").applyInArrow(run, PACK + (f", {extra}" if extra else ""))
@@ -60,22 +60,22 @@ def search_packs(packs: DataFrame, queries: DataFrame, search: Callable[[dict, d
                  score_type: str) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best over all candidate packs.
 
-    Every query pack meets every candidate pack of its dimension once. Both sides
-    are copied along one axis of a grid and joined on its squares, so the work is
-    spread evenly, whatever the vectors are. ``search(candidates, queries)`` gets
-    the two packs as dicts and returns arrays of query ids, vector ids and scores
-    with at least each query's ``k`` best in that pack; ties go to the smaller id.
+    Every query pack meets every candidate pack of its dimension once. The packs
+    are dealt to the columns and rows of a grid whose sides grow with the square
+    root of their numbers, and joined on its squares: each pack is copied once per
+    row or column, not once per partner, and the work is spread evenly, whatever
+    the vectors are. ``search(candidates, queries)`` gets the two packs as dicts and
+    returns arrays of query ids, vector ids and scores with at least each query's
+    ``k`` best in that pack; ties go to the smaller id.
     """
     packs, queries = materialize(packs, "vector-packs"), materialize(queries, "query-packs")
-    across, down = max(1, packs.count()), max(1, queries.count())
-    left = packs.withColumn("column", F.pmod(F.xxhash64("ids"), F.lit(across))).withColumn(
-        "row", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))
-    )
-    right = queries.withColumn("row", F.row_number().over(Window.orderBy("ids")) - 1).withColumn(
-        "column", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(across - 1).cast("long")))
-    )
-    pair = lambda df, name: df.select("row", "column", "dim", F.struct(*[c for c in df.columns if c not in ("row", "column")]).alias(name))
-    met = pair(left, "candidates").join(pair(right, "queries"), ["row", "column", "dim"]).select("candidates", "queries")
+    columns, rows = (math.ceil(math.sqrt(max(1, side.count()))) for side in (packs, queries))
+    everywhere = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    left = packs.select(F.pmod("pack", F.lit(columns)).alias("column"), everywhere(rows).alias("row"), "dim",
+                        F.struct(*packs.columns).alias("candidates"))
+    right = queries.select(everywhere(columns).alias("column"), F.pmod("pack", F.lit(rows)).alias("row"), "dim",
+                           F.struct(*queries.columns).alias("queries"))
+    met = left.join(right, ["row", "column", "dim"]).select("candidates", "queries")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
