@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("winlog_events", "hit_export", "alert_index", "user_rules", "tactic_order")
+TABLES = ("winlog_events", "hit_export", "alert_index", "user_rules", "tactic_order", "alert_writes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ from helpers import ts
 from tracecraft import schema as S
 from tracecraft.plans.ingest import detect_lines, quarantine
 from tracecraft.session import read_written
-from tracecraft.sources.sinks import append_new_alerts, replace_days, upsert_alerts
+from tracecraft.sources.sinks import append_new_rows, replace_days, upsert_alerts
 
 DAYS = [dt.date(2026, 10, d) for d in (12, 13, 14)]
 COLUMNS = "rule_id string, event_uid string, host string, event_date date, log_name string"
@@ -41,7 +41,7 @@ def test_merging_twice_changes_nothing(spark, scratch):
     once = held(upsert_alerts(more, store))
     assert once == [("R1", "a", "new"), ("R1", "b", "h"), ("R2", "c", "h"), ("R2", "d", "h"), ("R3", "e", "h")]
     assert held(upsert_alerts(more, store)) == once
-    append_new_alerts(more, store)
+    append_new_rows(more, store)
     assert held(read_written(spark, store, more.schema)) == once
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracecraft.functions.time import to_micros
@@ -145,6 +145,118 @@ def has_follower(
     return m.join(reach, [*cond, inside], "left_semi").drop("bucket")
 
 
+def follower_counts(
+    first: DataFrame,
+    then: DataFrame,
+    keys: tuple[str, ...] = ("source_ip", "destination_ip"),
+    within: dt.timedelta = TWO_MINUTES,
+) -> DataFrame:
+    """For each row of ``first`` with partners under ``followed_by``, how many, and the time of the last.
+
+    No pair is built. Each ``m`` puts a mark at its own time and one where its
+    band ends, and the followers seen so far are counted at both. A bucket of a
+    key is one ordered pass over its rows, so a busy key costs time in proportion
+    to its events, and its buckets spread over tasks.
+
+    Output: ``m_uid, <keys>, m_ts, n_followers, last_ts``.
+    """
+    w = to_micros(within)
+    known = [F.col(k).isNotNull() for k in keys]
+    at, bucket = _micros("ts"), F.floor(_micros("ts") / w).cast("bigint")
+    followers, marks = then, first
+    for condition in known:
+        followers, marks = followers.where(condition), marks.where(condition)
+    # At equal times the end of a band comes before followers and its start after them: both are outside.
+    row = lambda time, place, sign: F.struct(time.alias("at"), F.lit(place).alias("place"), F.lit(sign).alias("sign"))
+    marks = marks.select(*keys, bucket.alias("bucket"), F.col("event_uid").alias("m_uid"), F.col("ts").alias("m_ts"),
+                         F.inline(F.array(row(at + w, 0, 1), row(at, 2, -1))))
+    followers = followers.select(*keys, F.explode(F.array(bucket - 1, bucket)).alias("bucket"), at.alias("at"),
+                                 F.lit(1).alias("place"), F.col("ts").alias("e_ts"))
+    so_far = Window.partitionBy(*keys, "bucket").orderBy("at", "place").rowsBetween(Window.unboundedPreceding, 0)
+    counted = (
+        marks.unionByName(followers, allowMissingColumns=True)
+        .withColumn("seen", F.count("e_ts").over(so_far)).withColumn("last_ts", F.max("e_ts").over(so_far))
+        .where(F.col("m_uid").isNotNull())
+    )
+    return counted.groupBy(*keys, "bucket", "m_uid", "m_ts").agg(
+        F.sum(F.col("sign") * F.col("seen")).alias("n_followers"), F.max("last_ts").alias("last_ts")
+    ).where("n_followers > 0").drop("bucket")
+
+
+def varied_series(events: DataFrame, value: Column, values: tuple[str, ...], at_least: int, within: dt.timedelta,
+                  key: str = "host") -> DataFrame:
+    """Events that end a series of different things on one ``key`` in a short time.
+
+    ``value`` is one of ``values`` for the events that count; one of them comes back
+    if at least ``at_least`` different values, its own included, occurred on its
+    ``key`` from ``within`` before it up to its time, both ends included.
+
+    Events are sent to their own time bucket and the next, so a busy key spreads
+    over tasks, and the last time of each value is carried along in one ordered pass.
+    """
+    w = to_micros(within)
+    bucket = F.floor(_micros("ts") / w).cast("bigint")
+    rows = events.withColumn("_value", value).where(F.col("_value").isin(*values) & F.col(key).isNotNull()).withColumn(
+        "_copy", F.explode(F.array(F.lit(0), F.lit(1)))
+    )
+    so_far = Window.partitionBy(key, bucket + F.col("_copy")).orderBy(_micros("ts")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    last = [F.max(F.when(F.col("_value") == v, _micros("ts"))).over(so_far) for v in values]
+    recent = F.filter(F.array(*last), lambda t: t >= F.col("_micros") - w)
+    return (
+        rows.withColumn("_micros", _micros("ts")).withColumn("_recent", F.size(recent))
+        .where((F.col("_copy") == 0) & (F.col("_recent") >= at_least)).select(*events.columns)
+    )
+
+
+def owning_starts(events: DataFrame, starts: DataFrame, guid: str) -> DataFrame:
+    """``(event_uid, start_uid)``: the process start that each event's ``guid`` column names.
+
+    It is another event on the same host with that ``process_guid``, not later than
+    the event; of several the latest, then the one with the smallest ``event_uid``.
+    Events without such a start are left out.
+    """
+    named = events.select("event_uid", "host", F.col(guid).alias("process_guid"), "ts")
+    begun = starts.select("host", "process_guid", F.col("event_uid").alias("start_uid"), F.col("ts").alias("start_ts"))
+    pairs = named.join(begun, ["host", "process_guid"]).where("start_ts <= ts and start_uid <> event_uid")
+    best = F.min(F.struct((-_micros("start_ts")).alias("age"), "start_uid"))
+    return pairs.groupBy("event_uid").agg(best.alias("best")).select("event_uid", "best.start_uid")
+
+
+def root_starts(links: DataFrame) -> DataFrame:
+    """``(event_uid, root_uid)`` for every event of ``links(event_uid, start_uid)``: the last start up its links.
+
+    Each pass doubles the steps taken, so their number grows with the logarithm of
+    the depth, which has no limit. Where links form a loop, its smallest id is the
+    root of all that leads there.
+    """
+    paths = materialize(
+        links.select("event_uid", F.col("start_uid").alias("up"), F.least("event_uid", "start_uid").alias("low")), "start-paths"
+    )
+    steps, before = 1, None
+    while True:
+        above = paths.select(F.col("event_uid").alias("up"), F.col("up").alias("next"), F.col("low").alias("next_low"))
+        paths = materialize(
+            paths.join(above, "up", "left").select(
+                "event_uid", F.coalesce("next", "up").alias("up"), F.least("low", "next_low").alias("low"),
+                F.col("next").isNotNull().alias("goes_on"),
+            ),
+            "start-paths",
+        )
+        going = paths.where("goes_on").count()
+        if not going:
+            return paths.select("event_uid", F.col("up").alias("root_uid"))
+        # With none finished since the last pass only loops go on; after as many steps as they have rows, all are walked.
+        if going == before and steps >= going:
+            break
+        before, steps = going, 2 * steps
+    loops = paths.select(F.col("event_uid").alias("up"), F.col("low").alias("loop_root"))
+    return paths.join(loops, "up", "left").select(
+        "event_uid", F.when(F.col("goes_on"), F.col("loop_root")).otherwise(F.col("up")).alias("root_uid")
+    )
+
+
 def parent_links(nodes: DataFrame) -> DataFrame:
     """For each process event, its parent process event, if any.
 

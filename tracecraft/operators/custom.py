@@ -70,7 +70,7 @@ def rule_fields(runnable: DataFrame) -> list[str]:
 
 
 def rule_events(raw: DataFrame, runnable: DataFrame | None = None, fields: list[str] | None = None) -> DataFrame:
-    """Deduplicated events for user rules, keeping the ``event_data`` fields rules read.
+    """Deduplicated, timed events for user rules, keeping the ``event_data`` fields rules read.
 
     With ``runnable`` only documents of a (channel, event code) some rule
     reads are kept, by a broadcast semi-join before the deduplicating shuffle;
@@ -80,6 +80,7 @@ def rule_events(raw: DataFrame, runnable: DataFrame | None = None, fields: list[
     if runnable is not None:
         kinds = runnable.select("r_log_name", "r_event_id").distinct()
         raw = raw.join(kinds, (raw["log_name"] == kinds["r_log_name"]) & (raw["event_id"] == kinds["r_event_id"]), "left_semi")
+    raw = raw.where(F.col("event_time").isNotNull())
     names = list(S.EVENT_DATA_FIELDS) if fields is None else fields
     data = F.struct(*[F.col(f"event_data.{n}").alias(n) for n in names])
     host = resolved_host()
@@ -96,6 +97,14 @@ def rule_events(raw: DataFrame, runnable: DataFrame | None = None, fields: list[
     return best.select("event_uid", "r.*")
 
 
+def edited_rules(rules: DataFrame, edits: DataFrame) -> DataFrame:
+    """The rows of ``edits`` for rules whose newest edit is above their version in ``rules``, or that are new."""
+    held = rules.groupBy("rule_id").agg(F.max("version").alias("held_version"))
+    newest = edits.groupBy("rule_id").agg(F.max("version").alias("new_version"))
+    due = newest.join(held, "rule_id", "left").where("held_version is null or new_version > held_version")
+    return edits.join(due, "rule_id", "left_semi")
+
+
 def detect_user_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Matches of the runnable latest user rules, tagged like built-in alerts.
 

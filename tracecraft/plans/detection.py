@@ -17,13 +17,14 @@ from tracecraft import schema as S
 from tracecraft.functions.time import SLICE_WIDTH, bucket_start
 from tracecraft.operators import correlate
 from tracecraft.operators.assess import host_coverage, host_progression, verdict, with_known_tactics
-from tracecraft.operators.custom import detect_user_rules, rule_events, rule_fields, runnable_rules, skipped_rules
+from tracecraft.operators.custom import detect_user_rules, edited_rules, rule_events, rule_fields, runnable_rules, skipped_rules
 from tracecraft.operators.detect import detect, rule_channels
 from tracecraft.operators.normalize import normalize_events as normalize, timed_events, with_event_date
-from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules, proc, net
+from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules, custom_rule, net, proc
 from tracecraft.session import materialize, read_written, run_dir
 from tracecraft.sources import events as src
-from tracecraft.sources.sinks import upsert_alerts, write_alerts, write_by_channel as write_partitioned
+from tracecraft.sources.sinks import replace_rules, upsert_alerts, write_alerts, write_rule_alerts
+from tracecraft.sources.sinks import write_by_channel as write_partitioned
 
 RULE_OUTPUT = ["profile", "rule_id", "event_uid", "host", "ts", "log_name", "event_id", "record_number", "tactics", "techniques"]
 
@@ -257,25 +258,27 @@ def _net_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _timed(spark, data_dir, [builtin_rule("R04")], NETWORK_COLUMNS).where(net())
 
 
+def _rpc_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    events = _net_events(spark, data_dir)
+    dynamic = (F.col("source_port") >= 49152) & (F.col("destination_port") >= 49152)
+    return events.where(F.col("destination_port") == 135), events.where(dynamic)
+
+
 def followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """RPC mapper connections paired with dynamic-port connections on the same address pair.
 
     The follower must come strictly within two minutes after the mapper call.
     """
-    events = _net_events(spark, data_dir)
-    mapper = events.where(F.col("destination_port") == 135)
-    dynamic = events.where((F.col("source_port") >= 49152) & (F.col("destination_port") >= 49152))
-    return correlate.followed_by(mapper, dynamic)
+    return correlate.followed_by(*_rpc_sides(spark, data_dir))
 
 
 def rpc_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """RPC follow-on pairs summarised per address pair: where lateral RPC concentrates."""
-    pairs = followed_by(spark, data_dir)
-    return pairs.groupBy("source_ip", "destination_ip").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.count_distinct("m_uid").alias("n_first"),
+    return correlate.follower_counts(*_rpc_sides(spark, data_dir)).groupBy("source_ip", "destination_ip").agg(
+        F.sum("n_followers").alias("n_pairs"),
+        F.count(F.lit(1)).alias("n_first"),
         F.min("m_ts").alias("first_ts"),
-        F.max("e_ts").alias("last_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
@@ -289,6 +292,70 @@ def process_ancestry(spark: SparkSession, data_dir: str, max_depth: int = 10) ->
     return correlate.ancestry(events, starts, max_depth)
 
 
+#: Programs that look around on a machine or change how it runs.
+SURVEY_PROGRAMS = (
+    "at.exe", "hostname.exe", "ipconfig.exe", "net.exe", "quser.exe", "qwinsta.exe", "reg.exe", "sc.exe", "schtasks.exe",
+    "systeminfo.exe", "tasklist.exe", "whoami.exe", "wmic.exe",
+)
+
+
+def command_series(events: DataFrame) -> DataFrame:
+    """Starts of survey programs that follow two different others on their host within half an hour."""
+    program = F.lower(F.substring_index("image", "\\", -1))
+    return correlate.varied_series(events.where(proc()), program, SURVEY_PROGRAMS, 3, correlate.THIRTY_MINUTES)
+
+
+def plugin_analytic_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of a user's own multi-event analytic, run and stored together with the built-in rules.
+
+    Shows how an analytic of several events is plugged in: a function from events
+    to the matching ones, with its labels, is all that detection needs.
+    """
+    mine = custom_rule("X01", ["Discovery", "Execution"], ["Command-Line Interface"], transform=command_series,
+                       channels=(S.SYSMON,), name="Quick series of survey commands")
+    rules = builtin_rules() + [mine]
+    alerts = detect(prepared_events(spark, data_dir, rules), rules).select(*S.ALERT_COLUMNS)
+    return _write_and_read(alerts, run_dir(spark, "alerts")).where(F.col("rule_id") == mine.rule_id)
+
+
+def user_rule_alerts(raw: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alerts of the latest runnable ``rules`` over delivered documents, reading only what those rules need."""
+    runnable = runnable_rules(rules)
+    return detect_user_rules(rule_events(raw, runnable, rule_fields(runnable)), rules)
+
+
+def apply_rule_edits(raw: DataFrame, rules: DataFrame, edits: DataFrame, store: str) -> DataFrame:
+    """Bring a store of user-rule alerts up to date with edited rules; returns what changed.
+
+    Only rules with a newer version are run again, over the whole history. Their
+    stored alerts are replaced, so none of an older version stays; other rules'
+    alerts are untouched. Returns ``rule_id, event_uid, change, host, ts`` for every
+    alert of those rules before or after: ``added``, ``removed`` or ``kept``.
+    Applying the same edits again leaves the store as it is.
+    """
+    edited = edited_rules(rules, edits)
+    new = materialize(user_rule_alerts(raw, edited), "edited-rule-alerts")
+    before = read_written(raw.sparkSession, store, new.schema).join(edited, "rule_id", "left_semi")
+    side = lambda df, name: df.select("rule_id", "event_uid", F.struct("host", "ts").alias(name))
+    both = side(before, "old").join(side(new, "new"), ["rule_id", "event_uid"], "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("kept")
+    event = F.coalesce("new", "old")
+    changes = materialize(
+        both.select("rule_id", "event_uid", change.alias("change"), event["host"].alias("host"), event["ts"].alias("ts")),
+        "rule-changes",
+    )
+    replace_rules(new, store, edited.select("rule_id").distinct())
+    return changes
+
+
+def rule_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store with the alerts of the current user rules, then apply the waiting edits; what changed."""
+    raw, rules = src.winlog_events(spark, data_dir), src.user_rules(spark, data_dir)
+    store = run_dir(spark, "user-rule-alerts")
+    write_rule_alerts(user_rule_alerts(raw, rules), store)
+    return apply_rule_edits(raw, rules, src.rule_edits(spark, data_dir), store)
+
+
 def custom_rule_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches of the latest runnable version of each user-defined rule.
 
@@ -297,9 +364,7 @@ def custom_rule_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = src.user_rules(spark, data_dir)
     skipped_rules(rules).write.parquet(run_dir(spark, "skipped-user-rules"))
-    runnable = runnable_rules(rules)
-    events = rule_events(src.winlog_events(spark, data_dir), runnable, rule_fields(runnable))
-    return detect_user_rules(events, rules)
+    return user_rule_alerts(src.winlog_events(spark, data_dir), rules)
 
 
 def skipped_user_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -472,7 +472,36 @@ FROM hourly h JOIN totals t ON h.host IS NOT DISTINCT FROM t.host, span
 WHERE n_alerts >= 3 AND n_alerts * hours >= 10 * total
 """
 
+SURVEY_SERIES_SQL = _EVENTS + f""",
+p AS (SELECT *, lower(regexp_extract(image, '([^\\\\]*)$', 1)) AS program FROM ev WHERE {_PROC}),
+s AS (SELECT * FROM p WHERE program IN ('at.exe', 'hostname.exe', 'ipconfig.exe', 'net.exe', 'quser.exe', 'qwinsta.exe',
+  'reg.exe', 'sc.exe', 'schtasks.exe', 'systeminfo.exe', 'tasklist.exe', 'whoami.exe', 'wmic.exe'))
+SELECT 'X01' AS rule_id, a.event_uid, any_value(a.host) AS host, any_value(a.ts) AS ts, any_value(a.log_name) AS log_name,
+       any_value(a.event_id) AS event_id, any_value(a.record_number) AS record_number, ['Discovery', 'Execution'] AS tactics,
+       ['Command-Line Interface'] AS techniques, CAST(any_value(a.ts) AS DATE) AS event_date
+FROM s a JOIN s b ON a.host = b.host AND b.ts BETWEEN a.ts - INTERVAL 30 MINUTE AND a.ts
+GROUP BY a.event_uid HAVING count(DISTINCT b.program) >= 3"""
+
+WRITE_LATENCY_SQL = """
+WITH w AS (
+  SELECT *, (epoch_us(written_at) - epoch_us(event_time)) / 1e6 AS delay,
+         (epoch_us(arrived_at) - epoch_us(event_time)) / 1e6 AS late, (epoch_us(written_at) - epoch_us(arrived_at)) / 1e6 AS wait
+  FROM alert_writes
+  QUALIFY row_number() OVER (PARTITION BY run_id, batch_id, rule_id, event_uid ORDER BY written_at, write_id) = 1
+)
+SELECT run_id, batch_id, count(*) AS n_alerts, quantile_disc(delay, 0.5) AS p50_delay_s, quantile_disc(delay, 0.95) AS p95_delay_s,
+       max(delay) AS max_delay_s, quantile_disc(late, 0.95) AS p95_late_s, quantile_disc(wait, 0.95) AS p95_wait_s
+FROM w GROUP BY run_id, batch_id"""
+
+RELEASED_SLICES_SQL = _EVENTS + """
+SELECT time_bucket(INTERVAL 30 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS slice_start, count(*) AS n_events FROM ev
+GROUP BY slice_start
+HAVING slice_start + INTERVAL 30 MINUTE < (SELECT max(ts) FROM ev) - INTERVAL 10 MINUTE"""
+
 QUERIES = {
+    "plugin_analytic_detect": SURVEY_SERIES_SQL,
+    "stream_detect_latency": WRITE_LATENCY_SQL,
+    "stream_release_slices": RELEASED_SLICES_SQL,
     "alert_prevalence": ALERT_PREVALENCE_SQL,
     "host_alert_burst": HOST_ALERT_BURST_SQL,
     "normalize_events": NORMALIZED_EVENTS_SQL,

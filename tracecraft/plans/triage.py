@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecraft.functions.time import HOUR, bucket_index, index_start
-from tracecraft.operators.normalize import resolved_host
+from tracecraft.operators.correlate import owning_starts, root_starts
+from tracecraft.operators.detect import rule_channels
+from tracecraft.operators.normalize import resolved_host, timed_events
 from tracecraft.plans.dashboard import dedupe_alerts
 from tracecraft.plans.detection import backfill_alerts, custom_rule_detect, prepared_events
-from tracecraft.rules import builtin_rules
+from tracecraft.rules import builtin_rules, proc
 from tracecraft.session import materialize
 from tracecraft.sources import events as src
+from tracecraft.sources.shipped import shipped_documents
 
 #: An hour is a burst from this many alerts on, and from this many times the host's usual rate.
 BURST_ALERTS = 3
@@ -82,3 +85,44 @@ def host_alert_burst(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("host", index_start("hour", HOUR).alias("hour_start"), "n_alerts", usual.alias("usual_rate"),
                 (F.col("n_alerts") / usual).alias("ratio"))
     )
+
+
+def incidents(events: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Alerts grouped by the process tree they come from, so that an analyst judges one attack, not many alerts.
+
+    An alert on a process start belongs to that start, any other to the start of
+    the process its event names; alerts of unknown processes are left out. Starts
+    lead up their parents to a root. One row per root with alerts: ``root_uid, host,
+    root_image, n_alerts, n_processes, n_rules, n_tactics, first_ts, last_ts``.
+    """
+    starts = events.where(proc() & F.col("process_guid").isNotNull())
+    parents = materialize(owning_starts(starts.where("parent_process_guid is not null"), starts, "parent_process_guid"), "start-parents")
+    roots = root_starts(parents)
+
+    own = starts.select("event_uid", F.col("event_uid").alias("start_uid"))
+    alerted = events.join(alerts.select("event_uid").distinct(), "event_uid", "left_semi")
+    others = alerted.join(own, "event_uid", "left_anti").where("process_guid is not null")
+    owners = own.union(owning_starts(others, starts, "process_guid"))
+    placed = (
+        alerts.select("event_uid", "rule_id", "tactics", "ts").join(owners, "event_uid")
+        .join(roots.withColumnRenamed("event_uid", "start_uid"), "start_uid", "left")
+        .withColumn("root_uid", F.coalesce("root_uid", "start_uid"))
+    )
+    # There are only as many different tactic lists as rules.
+    tactics = F.size(F.array_distinct(F.flatten(F.collect_set("tactics")))).cast("bigint")
+    summary = placed.groupBy("root_uid").agg(
+        F.count("*").alias("n_alerts"), F.count_distinct("start_uid").alias("n_processes"),
+        F.count_distinct("rule_id").alias("n_rules"), tactics.alias("n_tactics"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+    named = starts.select(F.col("event_uid").alias("root_uid"), "host", F.col("image").alias("root_image"))
+    return summary.join(named, "root_uid").select(
+        "root_uid", "host", "root_image", "n_alerts", "n_processes", "n_rules", "n_tactics", "first_ts", "last_ts"
+    )
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents among the events in the log shipper's files."""
+    docs = shipped_documents(src.shipped_docs(spark, data_dir))
+    events = materialize(timed_events(docs, rule_channels(builtin_rules())), "shipped-events")
+    return incidents(events, materialize(backfill_alerts(events), "shipped-alerts"))

@@ -106,6 +106,19 @@ TACTIC_ORDER = T.StructType(
 
 SHIPPED_DOC = T.StructType([T.StructField("line_id", _L), T.StructField("file_name", _S), T.StructField("line", _S)])
 
+ALERT_WRITE = T.StructType(
+    [
+        T.StructField("write_id", _L),
+        T.StructField("run_id", _S),
+        T.StructField("batch_id", _L),
+        T.StructField("rule_id", _S),
+        T.StructField("event_uid", _S),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
 HIT_EXPORT = T.StructType(
     [
         T.StructField("line_id", _L),

@@ -47,6 +47,10 @@ def user_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_rules", S.USER_RULE)
 
 
+def rule_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "rule_edits", S.USER_RULE)
+
+
 def tactic_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tactic_order", S.TACTIC_ORDER)
 

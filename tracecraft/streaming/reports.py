@@ -52,3 +52,21 @@ def stream_tactic_counts(
 
     writer = counts.writeStream.option("checkpointLocation", checkpoint).outputMode("complete").foreachBatch(publish)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_write_log(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log of alert writes of a detection service as a stream."""
+    reader = spark.readStream.schema(S.ALERT_WRITE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def stream_write_log(log: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land the log of alert writes in Parquet files, each row exactly once across restarts.
+
+    Delays are worked out over the landed rows, as a later row can repeat an alert
+    of any earlier micro-batch; see ``operators.latency``.
+    """
+    writer = log.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(**(trigger or {"availableNow": True})).start(target)
