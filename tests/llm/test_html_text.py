@@ -33,6 +33,19 @@ def test_host_consensus_finds_the_text_of_a_page_with_little_of_it(spark):
     assert found[3][0].startswith("T3\nlong text long")
 
 
+def test_pages_without_an_article_element(spark):
+    page = (
+        '<body><div id="siteHeader"><h2>Site</h2></div><div class="wrap"><div class="post"><div class="post-header"><h1>Title</h1></div>'
+        '<h1>Second title</h1><div class="entry"><p>{}</p></div></div><div class="side-bar">Side</div></div>'
+    )
+    main = "<body><div class='header'>Site</div><main><h1>Title</h1><section class=a>Brief</section><section class=b>{}</section></main>"
+    comments = "<body><article class='post has-comments'><p>{}</p><article id=c1 class='comment'>First!</article></article>"
+    long = "long text " * 20
+    found = texts(spark, [(i, f"http://{i}.com/", p.format(long), None) for i, p in enumerate((page, main, comments))])
+    assert [found[i][0] for i in range(3)] == [
+        f"Title\nSecond title\n{long.strip()}", f"Title\nBrief\n{long.strip()}", long.strip()]
+
+
 def test_odd_pages(spark):
     pages = [
         (1, None, None, None), (2, "", "", None), (3, "http://a/", "plain text &eacute;", None),

@@ -41,11 +41,13 @@ CLOSES = {
 }
 #: Words in a class, id or role that mark an element as surroundings.
 SURROUNDINGS = frozenset(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " notices pagination popup promo promoted promotion related respond search share sharing sidebar social sponsor"
-    " sponsored subscribe toolbar widget".split()
+    "ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright crumbs disqus footer gdpr masthead menu modal nav navbar"
+    " navigation newsletter notice notices pagination popup promo promoted promotion reactions recommended related replies"
+    " respond responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+#: A class or id of these words only is a site's header, as the element of that name is.
+SITE_HEADER = frozenset("header site page top main global".split())
 #: First words of classes that tell what a page has, not what an element is.
 TELLS = frozenset("has no with without is not".split())
 #: A container is a page's best if it is the innermost one that holds this share of the page's own text.
@@ -62,6 +64,7 @@ class Container:
     path: str
     parent: int
     own: int = 0
+    headline: bool = False
 
 
 def read_page(html: str) -> tuple[list[Container], list[tuple[int, str]]]:
@@ -80,6 +83,7 @@ def read_page(html: str) -> tuple[list[Container], list[tuple[int, str]]]:
         if text := " ".join("".join(words).split()):
             blocks.append((stack[-1][1], text))
             containers[stack[-1][1]].own += max(0, len(text) - linked)
+            containers[stack[-1][1]].headline |= stack[-1][0] == "h1"
         words.clear()
         linked = 0
 
@@ -139,14 +143,21 @@ def _left_out(tag: str, attributes: str, stack: list[tuple[str, int, bool]]) ->
     """Whether an element is part of a page's surroundings; an article's own header is not."""
     if tag in LEFT_OUT:
         return True
+    inside = any(open_tag in ("article", "main") for open_tag, _, _ in stack)
     if tag == "header":
-        return all(open_tag not in ("article", "main") for open_tag, _, _ in stack)
-    if tag in ("html", "body", "article", "main") or not attributes:
+        return not inside
+    if tag in ("html", "body", "main") or not attributes:
         return False
     for _, value in ATTRIBUTE.findall(attributes):
-        for name in value.strip("\"'").lower().split():
-            parts = re.split(r"[^a-z]+", name)
-            if parts[0] not in TELLS and not SURROUNDINGS.isdisjoint(parts):
+        for name in value.strip("\"'").split():
+            parts = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+            if not parts or parts[0] in TELLS:
+                continue
+            if tag == "article":
+                # Only articles within an article can be surroundings, such as its readers' comments.
+                if inside and SURROUNDINGS.issuperset(parts):
+                    return True
+            elif not SURROUNDINGS.isdisjoint([*parts, "".join(parts)]) or (not inside and "header" in parts and SITE_HEADER.issuperset(parts)):
                 return True
     return False
 
@@ -158,7 +169,11 @@ def _name(tag: str, attributes: str) -> str:
 
 
 def best_container(containers: list[Container]) -> int:
-    """The innermost container with most of the page's text outside links, or the article around it."""
+    """The innermost container with most of the page's text outside links, or the article around it.
+
+    Without an article, it is the element for main content around it, or else the
+    one below the body that also holds its headline.
+    """
     total = [c.own for c in containers]
     for i in range(len(containers) - 1, 0, -1):
         total[containers[i].parent] += total[i]
@@ -166,12 +181,15 @@ def best_container(containers: list[Container]) -> int:
     for i in range(1, len(containers)):
         if total[i] and total[i] >= MOST * total[0]:
             best = i
-    above, article = best, None
+    above, around = best, {}
     while above >= 0:
-        if containers[above].path.rpartition(">")[2].partition(".")[0] == "article":
-            article = above
+        tag = containers[above].path.rpartition(">")[2].partition(".")[0]
+        if tag in ("article", "main"):
+            around[tag] = above
+        elif containers[above].headline and tag not in ("", "body"):
+            around["headline"] = above
         above = containers[above].parent
-    return best if article is None else article
+    return around.get("article", around.get("main", around.get("headline", best)))
 
 
 def text_at(containers: list[Container], blocks: list[tuple[int, str]], path: str | None) -> str:
