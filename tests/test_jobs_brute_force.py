@@ -36,6 +36,8 @@ def expected_user_rule_hits(data_dir):
             runnable.append(r)
     out = Counter()
     for ev in pyref.events(data_dir):
+        if ev["ts"] is None:  # an event without a time never matches
+            continue
         for r in runnable:
             if ev["log_name"] != r["log_name"] or ev["event_id"] not in (r["event_ids"] or []):
                 continue
@@ -44,7 +46,7 @@ def expected_user_rule_hits(data_dir):
                 continue
             if (re.search(r["pattern"], value) is not None) != bool(r["negate"]):
                 out[(r["rule_id"], ev["event_uid"], r["version"], ev["host"],
-                     None if ev["ts"] is None else ev["ts"].isoformat(),
+                     ev["ts"].isoformat(),
                      tuple(pyref.distinct_in_order(r["tactics"])), tuple(pyref.distinct_in_order(r["techniques"])))] += 1
     return out
 
@@ -54,7 +56,7 @@ def test_custom_rule_detect_matches_python(spark, data_root, scale):
     df = detection.custom_rule_detect(spark, _dir(data_root, scale))
     got = Counter(
         (r["rule_id"], r["event_uid"], r["rule_version"], r["host"],
-         None if r["ts"] is None else r["ts"].astimezone(pyref.UTC).isoformat(), tuple(r["tactics"]), tuple(r["techniques"]))
+         r["ts"].astimezone(pyref.UTC).isoformat(), tuple(r["tactics"]), tuple(r["techniques"]))
         for r in df.collect()
     )
     want = expected_user_rule_hits(_dir(data_root, scale))
