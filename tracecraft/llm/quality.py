@@ -30,6 +30,8 @@ HELD_OUT = 10
 #: threshold lies than that quantile, as junk is much farther off and few trusted texts give a rough quantile.
 QUANTILE = 0.995
 MARGIN = 1.5
+#: In a bell curve that quantile lies about so many times as far from the median as a quartile does.
+QUARTILES = 4
 #: Characters of average text added to each document, so that a short one isn't judged by a few characters.
 PRIOR_CHARS = 50
 
@@ -156,10 +158,12 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
 
     ``trusted(id)`` names documents known to be good. Nine in ten of them train the
     model. The tenth sets each language's threshold, from the median of their log
-    perplexity and the ``quantile`` of it. A language without trusted
-    texts takes the threshold over all of them; without any, all documents are
-    kept. Texts that are null or empty have average perplexity and are kept. Rows
-    that repeat an id are judged together, and null is a language of its own.
+    perplexity and the ``quantile`` of it. The model has not learned a language
+    without trusted texts, so all its documents surprise it: their own median and
+    lower quartile, which junk hardly moves, set its threshold. Without any trusted
+    texts, all documents are kept. Texts that are null or empty have average
+    perplexity and are kept. Rows that repeat an id are judged together, and null is
+    a language of its own.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"),
                         F.col(text_col).cast("string").alias("text"))
@@ -177,16 +181,25 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     if average is None:
         return scores.select("id", "lang", F.exp(F.col("loss") / F.greatest("chars", F.lit(1))).alias("perplexity"),
                              F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("keep"))
-    perplexity = F.exp((F.col("loss") + PRIOR_CHARS * average) / (F.col("chars") + PRIOR_CHARS))
-    at = lambda share: F.percentile_approx(F.log(perplexity), F.lit(share), F.lit(10_000))
-    limit = F.exp(at(0.5) + MARGIN * (at(quantile) - at(0.5))).alias("threshold")
-    overall = known.agg(limit).first()["threshold"]
-    limits = known.groupBy(F.col("lang").alias("limit_lang")).agg(limit)
+    level = (F.col("loss") + PRIOR_CHARS * average) / (F.col("chars") + PRIOR_CHARS)
+    at = lambda value, share: F.percentile_approx(value, F.lit(share), F.lit(10_000))
+    learned = known.groupBy(F.col("lang").alias("known_lang")).agg(
+        at(level, 0.5).alias("known_middle"), (at(level, quantile) - at(level, 0.5)).alias("known_spread")
+    )
+    from_middle = known.join(learned, F.col("lang").eqNullSafe(F.col("known_lang"))).select((level - F.col("known_middle")).alias("off"))
+    usual = from_middle.agg(at(F.col("off"), quantile).alias("spread")).first()["spread"]
+    filled = F.when(F.col("chars") > 0, level)
+    limits = (
+        scores.groupBy(F.col("lang").alias("limit_lang"))
+        .agg(at(filled, 0.5).alias("middle"), (at(filled, 0.5) - at(filled, 0.25)).alias("quartile"))
+        .withColumn("spread", F.greatest(F.lit(usual), QUARTILES * F.col("quartile")))
+        .join(learned, F.col("limit_lang").eqNullSafe(F.col("known_lang")), "left")
+        .select("limit_lang", F.exp(F.coalesce("known_middle", "middle") + MARGIN * F.coalesce("known_spread", "spread")).alias("threshold"))
+    )
     return (
-        scores.withColumn("perplexity", perplexity)
-        .join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")), "left")
-        .withColumn("threshold", F.coalesce("threshold", F.lit(overall)))
-        .select("id", "lang", "perplexity", "threshold", (F.col("perplexity") <= F.col("threshold")).alias("keep"))
+        scores.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")))
+        .select("id", "lang", F.exp(level).alias("perplexity"), "threshold",
+                ((F.col("chars") == 0) | (F.exp(level) <= F.col("threshold"))).alias("keep"))
     )
 
 
