@@ -85,13 +85,13 @@ def test_junk_is_rejected_and_good_texts_are_kept(spark, documents, monkeypatch)
     assert {r["id"]: r["keep"] for r in judge_quality(documents, trusted).collect()} == judged
 
 
-def test_a_language_without_trusted_texts_keeps_its_good_ones(spark, documents):
-    dice = random.Random(5)
-    junk = [(7000 + i, " ".join(w + "###" for w in sentence(dice, "de").upper().split()), "de", None) for i in range(40)]
-    both = documents.union(spark.createDataFrame(junk, documents.schema))
+@pytest.mark.parametrize("few", [0, 1, 3])
+def test_a_language_with_few_trusted_texts_keeps_its_good_ones(spark, documents, few):
     trusted = documents.where("doc_id < 1200 and doc_id % 2 = 0 and (lang is null or lang = 'en')").selectExpr("doc_id as id")
-    judged = [r for r in judge_quality(both, trusted).collect() if r["lang"] == "de"]
-    good = [r["keep"] for r in judged if r["id"] < 1200]
+    held_out = documents.where("doc_id < 1200 and lang = 'de' and pmod(xxhash64(doc_id), 10) = 0").orderBy("doc_id")
+    trusted = trusted.union(held_out.select("doc_id").limit(few))
+    judged = [r for r in judge_quality(documents, trusted).collect() if r["lang"] == "de"]
+    good = [r["keep"] for r in judged if r["id"] is not None and r["id"] < 1200]
     assert sum(good) > 0.97 * len(good)
 
 

@@ -32,6 +32,8 @@ QUANTILE = 0.995
 MARGIN = 1.5
 #: In a bell curve that quantile lies about so many times as far from the median as a quartile does.
 QUARTILES = 4
+#: All documents of a language weigh as much as so many held-out texts in its threshold, as few of those tell little.
+PRIOR_TEXTS = 20
 #: Characters of average text added to each document, so that a short one isn't judged by a few characters.
 PRIOR_CHARS = 50
 
@@ -158,10 +160,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
 
     ``trusted(id)`` names documents known to be good. Nine in ten of them train the
     model. The tenth sets each language's threshold, from the median of their log
-    perplexity and the ``quantile`` of it. The model has not learned a language
-    without trusted texts, so all its documents surprise it: their own median and
-    lower quartile, which junk hardly moves, set its threshold. Without any trusted
-    texts, all documents are kept. Texts that are null or empty have average
+    perplexity and the ``quantile`` of it. Where these are few, the median and lower
+    quartile of all documents in the language, which junk hardly moves, and the
+    spread over all languages weigh in; they alone count for a language without
+    trusted texts, as the model has not learned it and all its documents surprise
+    it. Without any trusted texts, all documents are kept. Texts that are null or empty have average
     perplexity and are kept. Rows that repeat an id are judged together, and null is
     a language of its own.
     """
@@ -184,17 +187,20 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     level = (F.col("loss") + PRIOR_CHARS * average) / (F.col("chars") + PRIOR_CHARS)
     at = lambda value, share: F.percentile_approx(value, F.lit(share), F.lit(10_000))
     learned = known.groupBy(F.col("lang").alias("known_lang")).agg(
-        at(level, 0.5).alias("known_middle"), (at(level, quantile) - at(level, 0.5)).alias("known_spread")
+        F.count("*").alias("n"), at(level, 0.5).alias("known_middle"), (at(level, quantile) - at(level, 0.5)).alias("known_spread")
     )
     from_middle = known.join(learned, F.col("lang").eqNullSafe(F.col("known_lang"))).select((level - F.col("known_middle")).alias("off"))
     usual = from_middle.agg(at(F.col("off"), quantile).alias("spread")).first()["spread"]
     filled = F.when(F.col("chars") > 0, level)
+    blend = lambda known_value, value: (
+        F.coalesce(F.col("n") * F.col(known_value), F.lit(0.0)) + PRIOR_TEXTS * F.col(value)
+    ) / (F.coalesce("n", F.lit(0)) + PRIOR_TEXTS)
     limits = (
         scores.groupBy(F.col("lang").alias("limit_lang"))
         .agg(at(filled, 0.5).alias("middle"), (at(filled, 0.5) - at(filled, 0.25)).alias("quartile"))
         .withColumn("spread", F.greatest(F.lit(usual), QUARTILES * F.col("quartile")))
         .join(learned, F.col("limit_lang").eqNullSafe(F.col("known_lang")), "left")
-        .select("limit_lang", F.exp(F.coalesce("known_middle", "middle") + MARGIN * F.coalesce("known_spread", "spread")).alias("threshold"))
+        .select("limit_lang", F.exp(blend("known_middle", "middle") + MARGIN * blend("known_spread", "spread")).alias("threshold"))
     )
     return (
         scores.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")))
