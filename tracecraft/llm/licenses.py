@@ -35,10 +35,13 @@ TEMPLATES = (
             " [provided that the following conditions are met]"),
     ("gpl", "under the terms of the gnu [lesser] [affero] general public license as published by"
             " the free software foundation"),
+    ("gpl", "licensed under [the terms of] the gnu [lesser] [affero] general public license"
+            " [version] [v] [1] [2] [3] [v1] [v2] [v3] [0] [1] [or later] [or any later version]"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
     ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee"
             " is hereby granted"),
-    ("cc-by", "licensed under [a] [the] creative commons attribution [{1}] [international] license"),
+    ("cc-by", "licensed under [a] [the] creative commons attribution"
+            " [1] [2] [3] [4] [0] [5] [international] [unported] [generic] license"),
 )
 
 
