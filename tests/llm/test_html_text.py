@@ -1,6 +1,6 @@
 """Text extraction from small pages that are made up for the test."""
 
-from tracecraft.llm.html_text import extract_text
+from tracecraft.llm.html_text import best_container, extract_text, read_page, text_at
 
 AROUND = "<nav><ul><li><a href=/a>Menu</a></ul></nav>{}<footer>&copy; Foot<p>more"
 
@@ -57,3 +57,23 @@ def test_odd_pages(spark):
     found = sorted((r["page_id"], r["text"][:11]) for r in extract_text(rows).collect())
     assert found == [(1, ""), (2, ""), (3, "plain text "), (4, ""), (5, "x"), (6, "again"), (6, "word word w"), (7, "cut off"), (8, "a")]
     assert extract_text(rows.limit(0)).count() == 0
+
+
+def main_text(html):
+    containers, blocks = read_page(html)
+    return text_at(containers, blocks, containers[best_container(containers)].path)
+
+
+def test_wrappers_named_like_surroundings_keep_the_text():
+    long = ("long text " * 20).strip()
+    side = "<div class='sidebar'>Side</div>"
+    for wrapper in ("content-sidebar-wrap", "article-with-sidebar", "search"):
+        for tag in ("main", "article", "div"):
+            if (wrapper, tag) not in (("search", "article"), ("search", "div")):
+                assert main_text(f"<body><div class='{wrapper}'><{tag}><p>{long}</p></{tag}>{side}</div>") == long, (wrapper, tag)
+
+
+def test_comments_stay_out_however_long_they_are():
+    comments = "<div class='comments'><article class='comment'><p>" + "I say " * 90 + "</article></div>"
+    assert main_text(f"<body><div class=post><p>Brief</div>{comments}") == "Brief"
+    assert main_text(f"<body><div class='content-sidebar-wrap'><main><p>Brief</p>{comments}</main></div>") == "Brief"

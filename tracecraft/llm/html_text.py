@@ -67,14 +67,70 @@ class Container:
     headline: bool = False
 
 
+@dataclass
+class Marked:
+    """An element whose class, id or role names surroundings."""
+
+    parent: int
+    only: bool  # Its names have no other words.
+    chars: int = 0
+
+
+@dataclass
+class Core:
+    """An article or main element, and the marked element it stands in."""
+
+    tag: str
+    marked: int
+    chars: int = 0
+
+
 def read_page(html: str) -> tuple[list[Container], list[tuple[int, str]]]:
     """The containers of a page, and its blocks of text with the container each stands in.
 
-    Surroundings are left out. Tolerates unclosed and misplaced tags. White space
-    in a block becomes one space, and character references are decoded.
+    Surroundings are left out, but not an element that is only named like them and
+    holds the main text. Tolerates unclosed and misplaced tags. White space in a
+    block becomes one space, and character references are decoded.
     """
+    containers, blocks, marked, cores = _read(html, frozenset())
+    if wrappers := _wrappers(marked, cores):
+        containers, blocks, _, _ = _read(html, wrappers)
+    return containers, blocks
+
+
+def _wrappers(marked: list[Marked], cores: list[Core]) -> frozenset[int]:
+    """The marked elements that hold the page's article or main element or, on pages without, most of its text."""
+
+    def above(i: int) -> list[int]:
+        found = []
+        while i:
+            found.append(i)
+            i = marked[i].parent
+        return found
+
+    if any(core.chars and not core.marked for core in cores):
+        return frozenset()
+    # Readers' comments can be articles too, so an article has to outweigh the text outside.
+    held = [
+        core for core in cores if core.chars and (
+            core.tag == "main" or core.chars > marked[0].chars and not any(marked[i].only for i in above(core.marked)))
+    ]
+    if held:
+        return frozenset(above(max(held, key=lambda core: (core.tag == "main", core.chars)).marked))
+    total = [m.chars for m in marked]
+    for i in range(len(marked) - 1, 0, -1):
+        total[marked[i].parent] += total[i]
+    return frozenset(
+        i for i in range(1, len(marked)) if total[i] and total[i] >= (1 if marked[i].only else MOST) * total[0]
+    )
+
+
+def _read(html: str, wrappers: frozenset[int]) -> tuple[list[Container], list[tuple[int, str]], list[Marked], list[Core]]:
+    """Reads a page without its surroundings; marked elements whose numbers are in ``wrappers`` are none."""
     containers, blocks = [Container("", -1)], []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
+    marked, cores = [Marked(-1, False)], []
+    # Tag, container, left out, marked element (none where nothing counts), article or main element.
+    stack: list[tuple[str, int, bool, int | None, int | None]] = [("", 0, False, 0, None)]
     words: list[str] = []
     linked, in_link = 0, False
 
@@ -100,7 +156,12 @@ def read_page(html: str) -> tuple[list[Container], list[tuple[int, str]]]:
     while at < len(html):
         found = TAG.search(html, at)
         text = html[at:found.start() if found else len(html)]
-        if text and not stack[-1][2]:
+        _, _, out, mark, core = stack[-1]
+        if mark is not None and (chars := 0 if in_link else len(text.strip())):
+            marked[mark].chars += chars
+            if core is not None and cores[core].marked == mark:
+                cores[core].chars += chars
+        if text and not out:
             words.append(unescape(text))
             linked += len(text) if in_link else 0
         if not found:
@@ -126,7 +187,17 @@ def read_page(html: str) -> tuple[list[Container], list[tuple[int, str]]]:
                 close(*CLOSES[tag])
         if tag in VOID:
             continue
-        out = stack[-1][2] or _left_out(tag, attributes, stack)
+        _, _, out, mark, core = stack[-1]
+        inside = any(entry[0] in ("article", "main") for entry in stack)
+        if tag in LEFT_OUT or tag == "header" and not inside:
+            out, mark = True, None
+        elif mark is not None and (names := _surroundings(tag, attributes, inside)):
+            marked.append(Marked(mark, names == "only"))
+            mark = len(marked) - 1
+            out = out or mark not in wrappers
+        if tag in ("article", "main") and mark is not None and core is None:
+            cores.append(Core(tag, mark))
+            core = len(cores) - 1
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else len(html)
@@ -134,20 +205,19 @@ def read_page(html: str) -> tuple[list[Container], list[tuple[int, str]]]:
         if tag in CONTAINERS and not out:
             containers.append(Container(f"{containers[parent].path}>{_name(tag, attributes)}", parent))
             parent = len(containers) - 1
-        stack.append((tag, parent, out))
+        stack.append((tag, parent, out, mark, core))
     flush()
-    return containers, blocks
+    return containers, blocks, marked, cores
 
 
-def _left_out(tag: str, attributes: str, stack: list[tuple[str, int, bool]]) -> bool:
-    """Whether an element is part of a page's surroundings; an article's own header is not."""
-    if tag in LEFT_OUT:
-        return True
-    inside = any(open_tag in ("article", "main") for open_tag, _, _ in stack)
-    if tag == "header":
-        return not inside
-    if tag in ("html", "body", "main") or not attributes:
-        return False
+def _surroundings(tag: str, attributes: str, inside: bool) -> str | None:
+    """Whether a class, id or role names surroundings: ``only`` them, or ``also`` something else.
+
+    ``inside`` tells whether the element stands in an article or main element.
+    """
+    if tag in ("html", "body", "main", "header") or not attributes:
+        return None
+    found = None
     for _, value in ATTRIBUTE.findall(attributes):
         for name in value.strip("\"'").split():
             parts = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
@@ -156,10 +226,12 @@ def _left_out(tag: str, attributes: str, stack: list[tuple[str, int, bool]]) ->
             if tag == "article":
                 # Only articles within an article can be surroundings, such as its readers' comments.
                 if inside and SURROUNDINGS.issuperset(parts):
-                    return True
+                    return "only"
             elif not SURROUNDINGS.isdisjoint([*parts, "".join(parts)]) or (not inside and "header" in parts and SITE_HEADER.issuperset(parts)):
-                return True
-    return False
+                if SURROUNDINGS.issuperset(parts):
+                    return "only"
+                found = "also"
+    return found
 
 
 def _name(tag: str, attributes: str) -> str:
