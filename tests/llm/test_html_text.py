@@ -77,3 +77,12 @@ def test_comments_stay_out_however_long_they_are():
     comments = "<div class='comments'><article class='comment'><p>" + "I say " * 90 + "</article></div>"
     assert main_text(f"<body><div class=post><p>Brief</div>{comments}") == "Brief"
     assert main_text(f"<body><div class='content-sidebar-wrap'><main><p>Brief</p>{comments}</main></div>") == "Brief"
+
+
+def test_text_around_the_largest_container_is_kept():
+    first, more = ("first " * 30).strip(), ("more " * 90).strip()
+    whole = f"Title\n{first}\n{more}"
+    inner = f"<h2>Title</h2><p>{first}</p><div class='more'>{more}</div>"
+    assert main_text(f"<body><div class='note'>Note</div><div class='post'>{inner}</div>") == whole
+    assert main_text(f"<body><div class='post'><div class='ad'>Buy</div><div>{inner}</div></div>") == whole
+    assert main_text(f"<body><nav>Menu</nav>{inner}") == whole

@@ -240,16 +240,38 @@ def _name(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted({re.sub(r"\d+", "", c) for c in " ".join(classes).split()} - {""})])
 
 
+def totals(containers: list[Container]) -> list[int]:
+    """The text outside links in each container and all below it."""
+    total = [c.own for c in containers]
+    for i in range(len(containers) - 1, 0, -1):
+        total[containers[i].parent] += total[i]
+    return total
+
+
+def widened(containers: list[Container], total: list[int], i: int) -> int:
+    """The outermost container around ``i`` that adds text to it; an article or main element is whole by itself.
+
+    Anything may stand beside a container right below the body, so the body is
+    taken only if it has text of its own.
+    """
+    best = above = i
+    while above > 0:
+        tag = containers[above].path.rpartition(">")[2].partition(".")[0]
+        if tag in ("article", "main"):
+            return above
+        if containers[above].own if tag == "body" else total[above] > total[best]:
+            best = above
+        above = containers[above].parent
+    return best
+
+
 def best_container(containers: list[Container]) -> int:
     """The innermost container with most of the page's text outside links, or the article around it.
 
     Without an article, it is the element for main content around it, or else the
     one below the body that also holds its headline.
     """
-    total = [c.own for c in containers]
-    for i in range(len(containers) - 1, 0, -1):
-        total[containers[i].parent] += total[i]
-    best = 0
+    total, best = totals(containers), 0
     for i in range(1, len(containers)):
         if total[i] and total[i] >= MOST * total[0]:
             best = i
@@ -265,10 +287,16 @@ def best_container(containers: list[Container]) -> int:
 
 
 def text_at(containers: list[Container], blocks: list[tuple[int, str]], path: str | None) -> str:
-    """The blocks below ``path``, joined by line breaks; on a page without that path, those of its best container."""
+    """The blocks below ``path``, joined by line breaks; on a page without that path, those of its best container.
+
+    Containers around it that hold more of the text are taken whole.
+    """
     inside = [c.path == path for c in containers]
     if not any(inside):
         inside[best_container(containers)] = True
+    total = totals(containers)
+    for i in [i for i, found in enumerate(inside) if found]:
+        inside[widened(containers, total, i)] = True
     for i, c in enumerate(containers):
         inside[i] = inside[i] or (c.parent >= 0 and inside[c.parent])
     return "\n".join(text for container, text in blocks if inside[container])
