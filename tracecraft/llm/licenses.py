@@ -24,22 +24,59 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-#: Wording of common license texts and notices: (label, template).
+NO_WARRANTY = (
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the"
+    " warranties of merchantability fitness for a particular purpose and noninfringement"
+)
+ISC_GRANT = (
+    "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"
+)
+ISC_DISCLAIMER = (
+    "the software is provided as is and {8} disclaims all warranties with regard to this software including all implied"
+    " warranties of merchantability and fitness in no event shall {8} be liable for any special direct indirect or"
+    " consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of"
+    " contract negligence or other tortious action arising out of or in connection with the use or performance of this software"
+)
+
+#: Wording of common license texts, from the grant to the end, and of notices: (label, template).
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
-            " [and associated documentation files] {4} to deal in the software without restriction"),
+            " [and associated documentation files] [the software] to deal in the software without restriction including"
+            " without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the"
+            " software and to permit persons to whom the software is furnished to do so subject to the following conditions"
+            " the above copyright notice and this permission notice [including the next paragraph] shall be included in all"
+            f" copies or substantial portions of the software {NO_WARRANTY} in no event shall {{8}} be liable for any claim"
+            " damages or other liability whether in an action of contract tort or otherwise arising from out of or in"
+            " connection with the software or the use or other dealings in the software"),
     ("apache-2", "licensed under the apache license version 2 [0] [the license]"),
     ("apache-2", "spdx license identifier apache 2 0"),
     ("mit", "spdx license identifier mit"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
-            " [provided that the following conditions are met]"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the"
+            " following conditions are met [1] redistributions of source code must retain the above copyright notice this list"
+            " of conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright"
+            " notice this list of conditions and the following disclaimer in the documentation and or other materials provided"
+            " with the distribution [3] [neither the name of {12} nor the names of its contributors may be used to endorse or"
+            " promote products derived from this software without specific prior written permission] this software is provided"
+            " by {8} as is and any express or implied warranties including but not limited to the implied warranties of"
+            " merchantability and fitness for a particular purpose are disclaimed in no event shall {8} be liable for any"
+            " direct indirect incidental special exemplary or consequential damages including but not limited to procurement of"
+            " substitute goods or services loss of use data or profits or business interruption however caused and on any theory"
+            " of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out"
+            " of the use of this software even if advised of the possibility of such damage"),
     ("gpl", "under the terms of the gnu [lesser] [affero] general public license as published by"
             " the free software foundation"),
     ("gpl", "licensed under [the terms of] the gnu [lesser] [affero] general public license"
             " [version] [v] [1] [2] [3] [v1] [v2] [v3] [0] [1] [or later] [or any later version]"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
-    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee"
-            " is hereby granted"),
+    ("isc", f"{ISC_GRANT} provided that the above copyright notice and this permission notice appear in all copies"
+            f" {ISC_DISCLAIMER}"),
+    ("0bsd", f"{ISC_GRANT} {ISC_DISCLAIMER}"),
+    ("curl", f"{ISC_GRANT} provided that the above copyright notice and this permission notice appear in all copies"
+             f" {NO_WARRANTY} of third party rights in no event shall {{8}} be liable for any claim damages or other liability"
+             " whether in an action of contract tort or otherwise arising from out of or in connection with the software or the"
+             " use or other dealings in the software except as contained in this notice the name of a copyright holder shall"
+             " not be used in advertising or otherwise to promote the sale use or other dealings in this software without prior"
+             " written authorization of the copyright holder"),
     ("cc-by", "licensed under [a] [the] creative commons attribution"
             " [1] [2] [3] [4] [0] [5] [international] [unported] [generic] license"),
 )
