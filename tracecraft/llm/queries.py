@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tracecraft.llm.ann import nearest_neighbours
 from tracecraft.llm.exact_search import top_inner_products
 from tracecraft.llm.html_text import extract_text
+from tracecraft.llm.lexical_search import rank_documents
 from tracecraft.llm.licenses import license_report
+from tracecraft.llm.line_dedup import drop_shared_lines
 from tracecraft.llm.mixing import mix_sources
 from tracecraft.llm.near_duplicates import near_duplicate_groups
 from tracecraft.llm.quality import judge_quality
@@ -93,3 +95,15 @@ def tokenized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tokenizer_path()
     decoded = decode_ids(encode_texts(_table(spark, data_dir, "documents"), path), path)
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_ids"), "ids", "text")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because ten documents or more hold them, and a digest of what is left."""
+    left = drop_shared_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.coalesce("kept", F.lit("")), 256)
+    return left.select("doc.doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
