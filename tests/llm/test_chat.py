@@ -18,11 +18,11 @@ def test_digests_equal_those_of_the_turns(spark):
         (1, 0, "system", "Be brief."), (1, 1, "user", MARKS), (1, 2, "assistant", MARKS + "é\U0001f600"), (1, 3, "user", None),
         (1, 4, "assistant", ""), (1, 5, "assistant", "<"), (2, 0, "user\n<|im_end|>", "x"), (3, None, None, "late"), (3, 1, "user", "y"),
         (4, 0, "user", "same"), (4, 0, "user", "same"), *[(5, i, ("user", "assistant")[i % 2], f"t{i}") for i in range(40)],
-        (6, 0, "assistant", "long " * 100_000),
+        (6, 0, "assistant", "long " * 100_000), (None, 0, "user", "no id"), (None, 1, "assistant", "none"),
     ]
     df = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn long, role string, text string, node string")
     found = {r["conv_id"]: r for r in conversation_digests(df).collect()}
-    assert len(found) == 6
+    assert len(found) == 7
     for conv in found:
         turns = [(role or "", text or "") for c, _, role, text in rows if c == conv]
         loss = "".join(text for role, text in turns if role == "assistant")

@@ -86,3 +86,19 @@ def test_text_around_the_largest_container_is_kept():
     assert main_text(f"<body><div class='note'>Note</div><div class='post'>{inner}</div>") == whole
     assert main_text(f"<body><div class='post'><div class='ad'>Buy</div><div>{inner}</div></div>") == whole
     assert main_text(f"<body><nav>Menu</nav>{inner}") == whole
+
+
+def test_a_form_around_the_page_is_no_surroundings():
+    long = ("long text " * 20).strip()
+    for inner in (f"<div class=post><p>{long}</p></div>", f"<article><p>{long}</p></article>"):
+        assert main_text(f"<body><form action=/x><nav>Menu</nav>{inner}<input><button>Send</button></form>") == long
+    assert main_text(f"<body><div class=post><p>{long}</p></div><form><p>Write to us</p></form>") == long
+
+
+def test_topics_in_an_article_are_no_surroundings():
+    text = "<section class='{}'><p>Part</p></section>"
+    page = "<body><article><p>Start</p>{}</article>"
+    for name in ("related-work", "social-science", "search-algorithms"):
+        assert main_text(page.format(text.format(name))) == "Start\nPart", name
+    for name in ("related-posts", "share-buttons", "comment-list", "kommentare"):
+        assert main_text(page.format(text.format(name))) == "Start", name

@@ -67,6 +67,17 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_texts(spark):
+    a, b, c = "one text about apples and pears", "quite another text about the sea", "a third one on stones"
+    for rows, want in (
+        ([(1, a), (3, a), (3, b), (5, b)], {(1, a), (3, b)}),
+        ([(1, a), (3, a), (3, c)], {(1, a), (3, c)}),
+        ([(3, a), (3, c), (3, c), (4, c)], {(3, a), (3, c)}),
+    ):
+        kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert len(kept) == len(want) and {tuple(r) for r in kept} == want
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0

@@ -98,3 +98,11 @@ def test_a_language_with_few_trusted_texts_keeps_its_good_ones(spark, documents,
 def test_without_trusted_texts_all_are_kept(spark, documents):
     assert good_documents(documents, spark.range(0)).count() == documents.count()
     assert good_documents(documents.limit(0), spark.range(5)).count() == 0
+
+
+@pytest.mark.parametrize("few", [1, 2, 8])
+def test_few_trusted_texts_still_reject_junk(spark, documents, few):
+    trusted = documents.where("doc_id < 1200 and lang = 'en'").orderBy("doc_id").limit(few).selectExpr("doc_id as id")
+    judged = {r["id"]: r["keep"] for r in judge_quality(documents.where("lang = 'en'"), trusted).collect()}
+    good = [keep for i, keep in judged.items() if i is not None and i < 1200]
+    assert sum(good) > 0.95 * len(good) and not any(judged[i] for i in range(5000, 5100))

@@ -89,9 +89,11 @@ def format_branches(replies: DataFrame, branches: int = 1, loss_role: str = "ass
     ignored. Paths rank by the sum of their scores, null counting as zero, then by
     the smaller leaf. Returns ``tree, leaf, rank, n_turns, formatted`` and
     ``loss_spans``: where in ``formatted`` the texts of ``loss_role`` lie, as an
-    array of ``(start, length)`` in characters from zero. An empty table gives an
-    empty result.
+    array of ``(start, length)`` in characters from zero. Null is a tree like any
+    other. An empty table gives an empty result.
     """
+    # As a record, a null tree equals itself, so that it joins like any other.
+    replies = replies.withColumn("tree", F.struct("tree"))
     paths = reply_paths(replies)
     lines = replies.select("tree", "node", F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
@@ -113,7 +115,7 @@ def format_branches(replies: DataFrame, branches: int = 1, loss_role: str = "ass
     placed = turns.withColumn("start", start).withColumn("span", F.when(F.col("role") == loss_role, span))
     rows = F.array_sort(F.collect_list(F.struct("start", "line", "span")))
     return placed.groupBy("tree", "leaf", "rank").agg(rows.alias("rows")).select(
-        "tree", "leaf", "rank", F.size("rows").cast("long").alias("n_turns"),
+        "tree.tree", "leaf", "rank", F.size("rows").cast("long").alias("n_turns"),
         F.array_join("rows.line", "").alias("formatted"),
         F.filter("rows.span", lambda s: s.isNotNull()).alias("loss_spans"),
     )

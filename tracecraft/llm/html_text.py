@@ -27,7 +27,7 @@ BLOCKS = CONTAINERS | frozenset(
 )
 #: Elements that are never part of the main text, whatever they hold.
 LEFT_OUT = frozenset(
-    "nav footer aside form menu dialog script style noscript template iframe object svg canvas button select textarea"
+    "nav footer aside menu dialog script style noscript template iframe object svg canvas button select textarea"
     " title head".split()
 )
 #: Elements whose content is not markup.
@@ -44,7 +44,15 @@ SURROUNDINGS = frozenset(
     "ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies copyright crumbs disqus footer gdpr masthead menu modal nav navbar"
     " navigation newsletter notice notices pagination popup promo promoted promotion reactions recommended related replies"
-    " respond responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    " respond responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    " kommentar kommentare commentaire commentaires comentario comentarios werbung anzeige anzeigen publicite publicidad".split()
+)
+#: Words that say what form an element has. Within an article, a name of other words beside those above is a topic:
+#: ``related-posts`` is surroundings there, ``related-work`` isn't.
+LAYOUT = frozenset(
+    "area articles bar block body box button buttons card cards container content count form group icon icons inner item items"
+    " label links list main module more outer panel post posts row section slot stories story text this thread title unit user"
+    " users wrap wrapper".split()
 )
 #: A class or id of these words only is a site's header, as the element of that name is.
 SITE_HEADER = frozenset("header site page top main global".split())
@@ -213,8 +221,12 @@ def _read(html: str, wrappers: frozenset[int]) -> tuple[list[Container], list[tu
 def _surroundings(tag: str, attributes: str, inside: bool) -> str | None:
     """Whether a class, id or role names surroundings: ``only`` them, or ``also`` something else.
 
-    ``inside`` tells whether the element stands in an article or main element.
+    ``inside`` tells whether the element stands in an article or main element. A form
+    is surroundings unless it holds the page's text, as it does where one form is
+    put around all of a page.
     """
+    if tag == "form":
+        return "also"
     if tag in ("html", "body", "main", "header") or not attributes:
         return None
     found = None
@@ -230,7 +242,8 @@ def _surroundings(tag: str, attributes: str, inside: bool) -> str | None:
             elif not SURROUNDINGS.isdisjoint([*parts, "".join(parts)]) or (not inside and "header" in parts and SITE_HEADER.issuperset(parts)):
                 if SURROUNDINGS.issuperset(parts):
                     return "only"
-                found = "also"
+                if not inside or (SURROUNDINGS | LAYOUT).issuperset(parts):
+                    found = "also"
     return found
 
 

@@ -51,6 +51,17 @@ TEMPLATES = (
     ("apache-2", "licensed under the apache license version 2 [0] [the license]"),
     ("apache-2", "spdx license identifier apache 2 0"),
     ("mit", "spdx license identifier mit"),
+    ("mit-0", "spdx license identifier mit 0"),
+    ("bsd", "spdx license identifier bsd"),
+    ("0bsd", "spdx license identifier 0bsd"),
+    ("isc", "spdx license identifier isc"),
+    ("mpl-2", "spdx license identifier mpl 2 0"),
+    ("gpl", "spdx license identifier gpl"),
+    ("gpl", "spdx license identifier lgpl"),
+    ("gpl", "spdx license identifier agpl"),
+    ("gpl", "gnu gpl v2"), ("gpl", "gnu gpl [version] 2"),
+    ("gpl", "gnu gpl v3"), ("gpl", "gnu gpl [version] 3"),
+    ("cc-by", "cc by 4 0"), ("cc-by", "cc by 3 0"), ("cc-by", "cc by 2 5"), ("cc-by", "cc by 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the"
             " following conditions are met [1] redistributions of source code must retain the above copyright notice this list"
             " of conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright"
@@ -148,15 +159,18 @@ class Scanner:
                 self.starts.setdefault(word, []).append(i)
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int, str, bool]]]:
-        """The number of words, and ``(start, end, label, is a phrase)`` of each accepted place."""
+        """The number of words, and ``(start, end, label, is a phrase)`` of each accepted place.
+
+        Of templates that match from one word on, only the longest count: ``MIT-0`` isn't ``MIT``.
+        """
         text = text or ""
         words = WORD.findall(text.lower() if text.isascii() else text.translate(UPPER))
         found = []
         for at in [i for i, word in enumerate(words) if word in self.starts]:
-            for i in self.starts[words[at]]:
-                label, automaton, phrase = self.rules[i]
-                if end := automaton.match(words, at):
-                    found.append((at, end, label, phrase))
+            here = [(at, end, label, phrase) for label, automaton, phrase in (self.rules[i] for i in self.starts[words[at]])
+                    if (end := automaton.match(words, at))]
+            longest = max((end for _, end, _, phrase in here if not phrase), default=0)
+            found += [place for place in here if place[3] or place[1] == longest]
         return len(words), found
 
 

@@ -58,16 +58,17 @@ def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, bits)`` of every row, ``bits`` being the fingerprint as a signed long."""
+    """``(id, mark, bits)`` of every row: ``bits`` is the fingerprint as a signed long, ``mark`` tells texts of one id apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [simhash(t.as_py(), shingle_words) for t in batch.column(1).cast(pa.binary())]
+            found = [simhash(t.as_py(), shingle_words) for t in batch.column(2).cast(pa.binary())]
             bits = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), bits], ["id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), bits], ["id", "mark", "bits"])
 
-    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return plain.mapInArrow(run, "id long, bits long")
+    text = F.col(text_col).cast("string")
+    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
+    return plain.mapInArrow(run, "id long, mark long, bits long")
 
 
 def segment_counts(bits: Column) -> Column:
@@ -105,34 +106,46 @@ def near_links(prints: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, bits, component)`` of every document: its fingerprint and the smallest id reachable over near links.
+    """``(id, mark, bits, root, component)`` of every document: its fingerprint, its group, and the group's smallest id.
 
     Exact copies and other documents of one fingerprint are folded into one node
     before any pair is formed, so a group of copies costs one row in the join.
-    Documents without words share fingerprint zero and are linked like others.
-    Repeated ids give repeated rows; an empty table gives an empty result.
+    ``root`` is a fingerprint and names the group. Documents without words share
+    fingerprint zero and are linked like others. Rows that share an id but not a text
+    are documents of their own, told apart by ``mark``, and can be in different groups;
+    repeated rows give repeated results. An empty table gives an empty result.
     """
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    nodes = materialize(prints.groupBy("bits").agg(F.min("id").alias("node")), "distinct-fingerprints")
-    groups = connected_components(near_links(nodes))
-    named = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component"))
-    return prints.join(named, "bits").select("id", "bits", "component")
+    nodes = materialize(prints.groupBy(F.col("bits").alias("node")).agg(F.min("id").alias("low")), "distinct-fingerprints")
+    groups = connected_components(near_links(nodes.withColumn("bits", F.col("node"))))
+    named = nodes.join(groups, "node", "left").select(F.col("node").alias("bits"), "low", F.coalesce("component", "node").alias("root"))
+    # Most fingerprints are alone, so only those of larger groups are looked up.
+    lowest = materialize(
+        named.join(groups.select(F.col("node").alias("bits")), "bits", "left_semi").groupBy("root").agg(F.min("low").alias("lowest")),
+        "group-ids",
+    )
+    named = named.join(lowest, "root", "left").select("bits", "root", F.coalesce("lowest", "low").alias("component"))
+    return prints.join(named, "bits").select("id", "mark", "bits", "root", "component")
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its columns.
 
-    Rows that repeat an id count as copies of each other. Rows without an id
-    cannot be compared and stay.
+    Rows are judged by id and text, so one whose text differs stays even if its id
+    is repeated. Of rows in one group that share the smallest id, the first in the
+    order of their values stays. Rows without an id cannot be compared and stay.
     """
-    groups = near_duplicate_groups(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    surplus = materialize(
-        groups.where("id <> component").select(F.col("id").alias("surplus_id")).distinct(), "surplus-ids"
-    )
-    repeated = materialize(
-        groups.groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated_id")), "repeated-ids"
+    groups = materialize(near_duplicate_groups(docs.where(F.col(id_col).isNotNull()), id_col, text_col), "near-duplicate-groups")
+    key = lambda name: F.col(name).alias(f"_{name}")
+    surplus = groups.where("id <> component").select(key("id"), key("mark")).distinct()
+    first = groups.where("id = component")
+    repeated = first.groupBy("id", "root").count().where("count > 1").select("id", "root")
+    again = materialize(first.join(repeated, ["id", "root"]).select(key("id"), key("mark"), key("root")).distinct(), "repeated-ids")
+
+    same = (docs[id_col].cast("long") == F.col("_id")) & (F.xxhash64(docs[text_col].cast("string")) == F.col("_mark"))
+    single = docs.join(surplus.unionByName(again.drop("_root")), same, "left_anti")
+    row = F.struct(*[docs[c] for c in docs.columns])
+    chosen = docs.join(again, same).select("_id", "_root", row.alias("_row")).groupBy("_id", "_root").agg(
+        F.min_by("_row", F.to_json("_row")).alias("_row")
     )
-    kept = docs.join(surplus, docs[id_col] == surplus["surplus_id"], "left_anti")
-    single = kept.join(repeated, kept[id_col] == repeated["repeated_id"], "left_anti")
-    again = kept.join(repeated, kept[id_col] == repeated["repeated_id"], "left_semi").dropDuplicates([id_col])
-    return single.unionByName(again)
+    return single.unionByName(chosen.select("_row.*"))

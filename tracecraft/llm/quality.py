@@ -26,6 +26,8 @@ SLICE = 1 << 21
 SHARD_GRAMS = 2_000_000
 #: One in so many trusted texts is kept out of the counts, to set the thresholds.
 HELD_OUT = 10
+#: At least so many are kept out where there are few, but never more than half of them.
+LEAST_HELD_OUT = 5
 #: Share of trusted texts of a language that its threshold lets pass, and how much farther from their median the
 #: threshold lies than that quantile, as junk is much farther off and few trusted texts give a rough quantile.
 QUANTILE = 0.995
@@ -164,15 +166,19 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     quartile of all documents in the language, which junk hardly moves, and the
     spread over all languages weigh in; they alone count for a language without
     trusted texts, as the model has not learned it and all its documents surprise
-    it. Without any trusted texts, all documents are kept. Texts that are null or empty have average
+    it. A single trusted text both trains the model and counts for the threshold.
+    Without any trusted texts, all documents are kept. Texts that are null or empty have average
     perplexity and are kept. Rows that repeat an id are judged together, and null is
     a language of its own.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"),
                         F.col(text_col).cast("string").alias("text"))
     good = trusted.select(F.col("id").cast("long").alias("good_id")).where("good_id is not null").distinct()
-    held = F.pmod(F.xxhash64("good_id"), F.lit(HELD_OUT)) == 0
-    training = good.where(~held).hint("shuffle_hash")
+    first = [r[0] for r in good.orderBy(F.xxhash64("good_id"), "good_id").limit(2 * LEAST_HELD_OUT).collect()]
+    held = F.col("good_id").isin(first[:max(1, len(first) // 2)])
+    if len(first) == 2 * LEAST_HELD_OUT:
+        held = held | (F.pmod(F.xxhash64("good_id"), F.lit(HELD_OUT)) == 0)
+    training = (good if len(first) == 1 else good.where(~held)).hint("shuffle_hash")
     marked = texts.join(training, texts["id"] == training["good_id"], "left").select(
         "text", F.col("good_id").isNotNull().alias("trusted")
     )
@@ -180,7 +186,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     scores = materialize(surprise(texts, log_probabilities(grams)), "text-surprise")
 
     known = scores.join(good.where(held), scores["id"] == good["good_id"], "left_semi").where("chars > 0")
-    average = known.agg((F.sum("loss") / F.sum("chars")).alias("mean")).first()["mean"]
+    mean = lambda rows: rows.agg((F.sum("loss") / F.expr("nullif(sum(chars), 0)")).alias("mean")).first()["mean"]
+    # Trusted texts can all be empty or missing here; then all documents set the thresholds.
+    average = (mean(known) or mean(scores)) if first else None
     if average is None:
         return scores.select("id", "lang", F.exp(F.col("loss") / F.greatest("chars", F.lit(1))).alias("perplexity"),
                              F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("keep"))
@@ -190,7 +198,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
         F.count("*").alias("n"), at(level, 0.5).alias("known_middle"), (at(level, quantile) - at(level, 0.5)).alias("known_spread")
     )
     from_middle = known.join(learned, F.col("lang").eqNullSafe(F.col("known_lang"))).select((level - F.col("known_middle")).alias("off"))
-    usual = from_middle.agg(at(F.col("off"), quantile).alias("spread")).first()["spread"]
+    usual = from_middle.agg(at(F.col("off"), quantile).alias("spread")).first()["spread"] or 0.0
     filled = F.when(F.col("chars") > 0, level)
     blend = lambda known_value, value: (
         F.coalesce(F.col("n") * F.col(known_value), F.lit(0.0)) + PRIOR_TEXTS * F.col(value)
