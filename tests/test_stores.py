@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import json
+import shutil
 
 import pytest
 
@@ -10,6 +11,7 @@ from helpers import ts
 from tracecraft import schema as S
 from tracecraft.plans.ingest import detect_lines, quarantine
 from tracecraft.session import read_written
+from tracecraft.sources import journal
 from tracecraft.sources.sinks import append_new_rows, replace_days, upsert_alerts
 
 DAYS = [dt.date(2026, 10, d) for d in (12, 13, 14)]
@@ -75,3 +77,44 @@ def test_shipped_lines_give_alerts_once(spark, scratch):
         found = detect_lines(df, f"{scratch}/alerts", f"{scratch}/bad")
         assert sorted((r["host"], r["ts"].hour, r["record_number"]) for r in found.where("rule_id = 'R01'").collect()) == [("PC2", 11, "7"), ("pc", 10, "7")]
         assert sorted(r["line_id"] for r in read_written(spark, f"{scratch}/bad", "line_id long").collect()) == [3, 4, 5, 6, 7, 8]
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.mark.parametrize("change", ["merge", "replace"])
+@pytest.mark.parametrize("step", ["before the note", "before replacing", "while replacing", "before the end mark"])
+def test_a_change_stopped_at_any_step_is_finished_by_the_next(spark, scratch, monkeypatch, step, change):
+    store = f"{scratch}/alerts"
+    upsert_alerts(alerts(spark, *FIRST), store)
+    more = alerts(spark, ("R1", "a", "new", 0, "Security"), ("R3", "e", "h", 1, "System"))
+    write, replace = journal._write, journal._replace
+
+    def noted(spark, store, note):
+        if step == {"staged": "before the note", "done": "before the end mark"}[note[1]]:
+            raise Stopped
+        write(spark, store, note)
+
+    def replaced(spark, store, *change):
+        if step == "before replacing":
+            raise Stopped
+        if step == "while replacing":  # Spark has deleted the old partition and not yet moved the new one in.
+            shutil.rmtree(f"{store}/event_date=2026-10-12")
+            raise Stopped
+        replace(spark, store, *change)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(journal, "_write", noted)
+        patch.setattr(journal, "_replace", replaced)
+        with pytest.raises(Stopped):
+            upsert_alerts(more, store) if change == "merge" else replace_days(more, store, DAYS[:2])
+    last = ("R9", "z", "h", 2, "System")
+    after = held(upsert_alerts(alerts(spark, last), store))
+    want = {r[1]: (r[0], r[1], r[2]) for r in (*FIRST, last)}
+    if step != "before the note":
+        want |= {"a": ("R1", "a", "new"), "e": ("R3", "e", "h")}
+        if change == "replace":
+            del want["b"], want["c"]
+    assert after == sorted(want.values())
+    assert journal.finish_stopped(spark, store) == 0
