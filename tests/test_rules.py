@@ -9,10 +9,12 @@ from collections import Counter
 
 import pytest
 
-from helpers import normalized, plan_text, ts
-from tracecraft.operators.detect import detect
+from helpers import normalized, plan_text, raw_events, ts
+from tracecraft.operators.detect import detect, rule_candidates, rule_channels
+from tracecraft.operators.normalize import timed_events
 from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules
 from tracecraft.schema import SECURITY, SYSMON, SYSTEM
+from tracecraft.sources import events as events_source
 
 
 def _path(name):
@@ -197,3 +199,22 @@ def test_row_rules_read_events_once(scenario_events):
     assert "Generate" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_alerts_need_only_candidate_events(spark, small_dir):
+    """On stored documents, and on copies of one event that say different things."""
+    raw = events_source.winlog_events(spark, small_dir)
+    odd = [
+        {"doc_id": doc, "event_time": ts(10, minute), "log_name": SYSMON, "event_id": 1, "record_number": "1", "host": "pc",
+         "event_data": {"Image": f"C:\\{name}.exe", "ParentImage": "C:\\outlook.exe"}}
+        for doc, minute, name in (("b", 1, "cmd"), ("a", 1, "notepad"), ("c", 2, "cmd"), ("d", 2, "notepad"), ("e", 3, "notepad"))
+    ]
+    raw = raw.unionByName(raw_events(spark, odd))
+    for profile in PROFILES:
+        rules = builtin_rules(profile)
+        found, want = (
+            sorted(map(str, detect(events, rules, profile).collect())) for events in (rule_candidates(raw, rules), timed_events(raw, rule_channels(rules)))
+        )
+        assert found == want
+    uids = [r["doc_id"] for r in rule_candidates(raw_events(spark, odd), builtin_rules()).collect()]
+    assert uids == ["c"]

@@ -88,6 +88,12 @@ def normalize_events(raw: DataFrame) -> DataFrame:
     return deduplicate(event_columns(raw)).select(*S.NORMALIZED_COLUMNS)
 
 
+def timed_rows(raw: DataFrame, channels: tuple[str, ...] | None = None) -> DataFrame:
+    """Documents that carry a time, of some channels or all."""
+    rows = raw.where(F.col("event_time").isNotNull())
+    return rows if channels is None else rows.where(F.col("log_name").isin(*channels))
+
+
 def timed_events(
     raw: DataFrame, channels: tuple[str, ...] | None = None, columns: tuple[str, ...] | None = None
 ) -> DataFrame:
@@ -100,9 +106,7 @@ def timed_events(
     event agree on them: filtering on them before deduplication is exact and
     keeps the shuffle to the rows that can matter. The filters reach the scan.
     """
-    rows = raw.where(F.col("event_time").isNotNull())
-    if channels is not None:
-        rows = rows.where(F.col("log_name").isin(*channels))
+    rows = timed_rows(raw, channels)
     wanted = S.NORMALIZED_COLUMNS if columns is None else list(dict.fromkeys(["event_uid", *columns]))
     return deduplicate(event_columns(rows).select(*dict.fromkeys([*wanted, "doc_id"]))).select(*wanted)
 

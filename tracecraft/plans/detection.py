@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecraft import schema as S
+from tracecraft.functions.text import path_basename
 from tracecraft.functions.time import SLICE_WIDTH, bucket_start
 from tracecraft.operators import correlate
 from tracecraft.operators.assess import host_coverage, host_progression, verdict, with_known_tactics
 from tracecraft.operators.custom import detect_user_rules, edited_rules, rule_events, rule_fields, runnable_rules, skipped_rules
-from tracecraft.operators.detect import detect, rule_channels
+from tracecraft.operators.detect import detect, rule_candidates, rule_channels
 from tracecraft.operators.normalize import normalize_events as normalize, timed_events, with_event_date
 from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules, custom_rule, net, proc
-from tracecraft.session import materialize, read_written, run_dir
+from tracecraft.session import materialize, read_written, run_dir, store_dir
 from tracecraft.sources import events as src
-from tracecraft.sources.sinks import replace_rules, upsert_alerts, write_alerts, write_rule_alerts
+from tracecraft.sources.sinks import replace_days, replace_rules, upsert_alerts, write_alerts, write_rule_alerts
 from tracecraft.sources.sinks import write_by_channel as write_partitioned
 
 RULE_OUTPUT = ["profile", "rule_id", "event_uid", "host", "ts", "log_name", "event_id", "record_number", "tactics", "techniques"]
@@ -40,13 +41,13 @@ def _timed(spark: SparkSession, data_dir: str, rules=None, columns: tuple[str, .
 
 
 def prepared_events(spark: SparkSession, data_dir: str, rules=None) -> DataFrame:
-    """Deduplicated, timed events of the channels ``rules`` read, written once and read back.
+    """The events that ``rules`` can need, written once and read back; see ``operators.detect.rule_candidates``.
 
     Jobs that run many rules read these files from the row-rule pass and from
-    both sides of each correlation join: the raw scan and the deduplicating
-    shuffle run once, and the plans of the later steps stay small.
+    both sides of each correlation join: the deduplicating shuffle runs once,
+    and the plans of the later steps stay small.
     """
-    return materialize(_timed(spark, data_dir, rules), "events")
+    return rule_candidates(src.winlog_events(spark, data_dir), rules or builtin_rules())
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,14 +168,14 @@ def _write_and_read(alerts: DataFrame, store: str) -> DataFrame:
 
 
 def detect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 23 corrected rules over the whole history, written partitioned by day and channel.
+    """All 23 corrected rules over the whole history, in a lasting store partitioned by day and channel.
 
-    Events are normalised once and written, so the row-rule pass and both
-    correlation joins read the same deduplicated files. Correlations see the
-    whole history, not slices. A rerun of the same days replaces them.
+    Correlations see the whole history, not slices. Each run over the same tables
+    replaces all days of the same store, so it never holds an alert twice or one that
+    is no longer raised.
     """
     events = prepared_events(spark, data_dir, builtin_rules())
-    return _write_and_read(backfill_alerts(events), run_dir(spark, "alerts"))
+    return replace_days(backfill_alerts(events), store_dir(spark, data_dir, "alerts")).select(*S.ALERT_COLUMNS)
 
 
 def detect_literal_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,9 +300,13 @@ SURVEY_PROGRAMS = (
 )
 
 
+def survey_start() -> Column:
+    return proc() & F.lower(path_basename("image")).isin(*SURVEY_PROGRAMS)
+
+
 def command_series(events: DataFrame) -> DataFrame:
     """Starts of survey programs that follow two different others on their host within half an hour."""
-    program = F.lower(F.substring_index("image", "\\", -1))
+    program = F.lower(path_basename("image"))
     return correlate.varied_series(events.where(proc()), program, SURVEY_PROGRAMS, 3, correlate.THIRTY_MINUTES)
 
 
@@ -312,7 +317,7 @@ def plugin_analytic_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     to the matching ones, with its labels, is all that detection needs.
     """
     mine = custom_rule("X01", ["Discovery", "Execution"], ["Command-Line Interface"], transform=command_series,
-                       channels=(S.SYSMON,), name="Quick series of survey commands")
+                       channels=(S.SYSMON,), name="Quick series of survey commands", reads=survey_start())
     rules = builtin_rules() + [mine]
     alerts = detect(prepared_events(spark, data_dir, rules), rules).select(*S.ALERT_COLUMNS)
     return _write_and_read(alerts, run_dir(spark, "alerts")).where(F.col("rule_id") == mine.rule_id)

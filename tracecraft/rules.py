@@ -16,6 +16,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ class Rule:
     A row rule has ``branches``: predicates whose matches are combined with
     UNION ALL, so an event matching two branches gives two alerts. A
     correlation rule has ``correlate``: a function from normalised events to
-    the matching events. ``channels`` lists the log names the rule reads.
+    the matching events; ``reads`` tells which events it can need, as partners
+    or as matches (none given: all). ``channels`` lists the log names the rule reads.
     """
 
     rule_id: str
@@ -48,11 +51,17 @@ class Rule:
     correlate: Callable[[DataFrame], DataFrame] | None = None
     duration: dt.timedelta = SLICE
     profile: str = "corrected"
+    reads: Column | None = None
 
     @property
     def is_row_rule(self) -> bool:
         return self.correlate is None
 
+    @property
+    def needed(self) -> Column | None:
+        """Which events the rule can need; ``None`` if it may need any."""
+        return reduce(or_, self.branches) if self.is_row_rule else self.reads
+
 
 def _c(name: str) -> Column:
     return F.col(name)
@@ -201,6 +210,10 @@ def _slice(ts: str) -> Column:
     return F.floor(F.unix_micros(_c(ts)) / F.lit(to_micros(SLICE))).cast("bigint")
 
 
+def _reg_start(profile: str) -> Column:
+    return ((_c("log_name") == SYSMON) if profile == "literal" else proc()) & _re("image", "reg.exe")
+
+
 def reg_from_shell(profile: str) -> Callable[[DataFrame], DataFrame]:
     """R02: ``reg.exe`` started from a shell that R01 flagged.
 
@@ -215,23 +228,31 @@ def reg_from_shell(profile: str) -> Callable[[DataFrame], DataFrame]:
     def run(events: DataFrame) -> DataFrame:
         parents = events.where(_cmd_spawn())
         if profile == "literal":
-            kids = events.where((_c("log_name") == SYSMON) & _re("image", "reg.exe"))
+            kids = events.where(_reg_start(profile))
             keys = parents.select(
                 _slice("ts").alias("_slice"), _c("top_process_id").alias("_pid")
             ).where(F.col("_pid").isNotNull()).distinct()
             kids = kids.withColumn("_slice", _slice("ts"))
             cond = (kids["_slice"] == keys["_slice"]) & (kids["parent_process_id"] == keys["_pid"])
             return kids.join(keys, cond, "left_semi").drop("_slice")
-        kids = events.where(proc() & _re("image", "reg.exe"))
+        kids = events.where(_reg_start(profile))
         return children_of(kids, parents, within=SLICE, how="left_semi")
 
     return run
 
 
+def rpc_mapper() -> Column:
+    """A call of the RPC endpoint mapper."""
+    return net() & (_c("destination_port") == 135)
+
+
+def rpc_dynamic() -> Column:
+    """A connection between dynamic ports."""
+    return net() & (_c("source_port") >= 49152) & (_c("destination_port") >= 49152)
+
+
 def _rpc_sides(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    mapper = events.where(net() & (_c("destination_port") == 135))
-    dynamic = events.where(net() & (_c("source_port") >= 49152) & (_c("destination_port") >= 49152))
-    return mapper, dynamic
+    return events.where(rpc_mapper()), events.where(rpc_dynamic())
 
 
 def rpc_activity(profile: str) -> Callable[[DataFrame], DataFrame]:
@@ -271,9 +292,11 @@ def builtin_rule(rule_id: str, profile: str = "corrected") -> Rule:
     if profile == "literal":
         techniques = LITERAL_TECHNIQUE_OVERRIDES.get(rule_id, techniques)
     if rule_id == "R02":
-        return Rule(rule_id, name, tuple(tactics), tuple(techniques), (SYSMON,), correlate=reg_from_shell(profile), profile=profile)
+        return Rule(rule_id, name, tuple(tactics), tuple(techniques), (SYSMON,), correlate=reg_from_shell(profile), profile=profile,
+                    reads=_cmd_spawn() | _reg_start(profile))
     if rule_id == "R11":
-        return Rule(rule_id, name, tuple(tactics), tuple(techniques), (SYSMON,), correlate=rpc_activity(profile), profile=profile)
+        return Rule(rule_id, name, tuple(tactics), tuple(techniques), (SYSMON,), correlate=rpc_activity(profile), profile=profile,
+                    reads=rpc_mapper() | rpc_dynamic())
     channels = {"R20": (SYSTEM, SECURITY), "R21": (SYSTEM,), "R22": (SECURITY,), "R23": (SECURITY,)}
     return Rule(
         rule_id, name, tuple(tactics), tuple(techniques), channels.get(rule_id, (SYSMON,)),
@@ -295,13 +318,15 @@ def custom_rule(
     duration: dt.timedelta = SLICE,
     name: str = "",
     profile: str = "corrected",
+    reads: Column | None = None,
 ) -> Rule:
     """A user's own analytic, run and tagged like the built-in ones.
 
     Give either a row ``predicate`` (a ``Column`` or SQL text over normalised
     event columns), which joins the single pass of the row rules, or a
     ``transform`` from normalised events to the matching events. ``channels``
-    narrows the scan; ``None`` reads every channel.
+    narrows the scan; ``None`` reads every channel. ``reads`` tells which events a
+    ``transform`` can need, so that no others are kept for it.
     """
     if (predicate is None) == (transform is None):
         raise ValueError("give exactly one of predicate and transform")
@@ -309,4 +334,4 @@ def custom_rule(
     if predicate is not None:
         pred = F.expr(predicate) if isinstance(predicate, str) else predicate
         return Rule(rule_id, name, tuple(tactics), tuple(techniques), chans, branches=(pred,), duration=duration, profile=profile)
-    return Rule(rule_id, name, tuple(tactics), tuple(techniques), chans, correlate=transform, duration=duration, profile=profile)
+    return Rule(rule_id, name, tuple(tactics), tuple(techniques), chans, correlate=transform, duration=duration, profile=profile, reads=reads)

@@ -55,6 +55,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tracecraft/{name}/{uuid.uuid4().hex}"
 
 
+def store_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The lasting store ``name`` for the tables in ``data_dir``: the same folder below the shared folder in every run."""
+    return f"{shared_dir(spark)}/tracecraft/stores/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}"
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Location of a stored table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
