@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tracecraft import schema as S
 from tracecraft.functions.time import utc_date
-from tracecraft.operators.normalize import deduplicate, event_columns, timed_events, timed_rows
+from tracecraft.operators.normalize import deduplicate, event_columns, timed_rows
 from tracecraft.rules import Rule, builtin_rules
 from tracecraft.session import materialize
 
@@ -93,7 +93,7 @@ def detect(events: DataFrame, rules: list[Rule] | None = None, profile: str = "c
     return _finish(union_matches(*parts))
 
 
-def rule_candidates(raw: DataFrame, rules: list[Rule]) -> DataFrame:
+def rule_candidates(raw: DataFrame, rules: list[Rule], *fields: str) -> DataFrame:
     """Deduplicated, timed events that ``rules`` can need, from delivered documents, written once and read back.
 
     Rules give the same alerts on these as on all events. Documents are tested before
@@ -101,17 +101,20 @@ def rule_candidates(raw: DataFrame, rules: list[Rule]) -> DataFrame:
     written. An event is what its smallest ``doc_id`` says, and that copy may say
     something else than the tested one: so events are left out again if a copy that no
     rule needs has a smaller id. Looking for these reads few columns.
+
+    ``fields`` names further ``event_data`` fields to keep.
     """
     channels, needs = rule_channels(rules), [rule.needed for rule in rules]
+    columns = [*S.NORMALIZED_COLUMNS, *fields]
+    rows = event_columns(timed_rows(raw, channels), *fields)
     if any(need is None for need in needs):
-        return materialize(timed_events(raw, channels), "events")
-    rows = event_columns(timed_rows(raw, channels))
+        return materialize(deduplicate(rows).select(*columns), "events")
     found = materialize(deduplicate(rows.where(reduce(or_, needs))), "candidate-events")
     held = found.select("event_uid", F.col("doc_id").alias("held_id"))
     copies = rows.select("event_uid", "doc_id")
     smaller = (copies["event_uid"] == held["event_uid"]) & (F.col("doc_id") < F.col("held_id"))
     outdone = materialize(copies.join(held, smaller, "left_semi").select("event_uid").distinct(), "outdone-events")
-    return found.join(outdone, "event_uid", "left_anti").select(*S.NORMALIZED_COLUMNS)
+    return found.join(outdone, "event_uid", "left_anti").select(*columns)
 
 
 def rule_channels(rules: list[Rule]) -> tuple[str, ...] | None:

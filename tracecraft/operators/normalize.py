@@ -31,10 +31,11 @@ def event_uid(host: Column, log_name: Column, record_number: Column, ts: Column)
     return F.sha2(F.concat_ws(":", host, log_name, record_number, millis), 256)
 
 
-def event_columns(raw: DataFrame) -> DataFrame:
+def event_columns(raw: DataFrame, *fields: str) -> DataFrame:
     """Per-document projection to the normalised columns, without deduplication.
 
-    Works on batch and streaming frames alike.
+    Further ``event_data`` fields come under their own names. Works on batch and
+    streaming frames alike.
     """
     def ed(name: str) -> Column:
         return F.col(f"event_data.{name}")
@@ -67,6 +68,7 @@ def event_columns(raw: DataFrame) -> DataFrame:
         ed("TargetDomainName").alias("target_domain_name"),
         ed("param1").alias("param1"),
         ed("param2").alias("param2"),
+        *[ed(name).alias(name) for name in fields],
     )
 
 

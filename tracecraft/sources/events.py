@@ -39,6 +39,11 @@ def winlog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "winlog_events", S.WINLOG_EVENT)
 
 
+def recovered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were read from the hosts' own logs later."""
+    return read_table(spark, data_dir, "recovered_events", S.WINLOG_EVENT)
+
+
 def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alert_index", S.STORED_ALERT)
 
