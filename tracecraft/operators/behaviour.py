@@ -1,10 +1,11 @@
 """Tells an administrator's routine from an adversary's work, by what hosts show in a day.
 
-What a host's alerts show in one day is a set of traits: the techniques, how many kinds
-there are, and how many the host had never shown before. Days are taken to be of two
+What a host's alerts show in one day is a set of traits: the kinds of alert, how many
+kinds there are, and how many the host had never shown before. Alerts are of one kind if
+they name the same techniques, as those of one rule do. Days are taken to be of two
 sorts, each with a chance of its own for every trait. Nobody has to label days: the
 chances are fitted to past alerts by expectation maximisation. Administrators repeat few
-techniques; an adversary has to use many in a short time. So the sort with more traits
+kinds of work; an adversary has to do many in a short time. So the sort with more traits
 on a day is the adversary's.
 """
 
@@ -20,8 +21,8 @@ from tracecraft.functions.text import host_prefix
 from tracecraft.functions.time import utc_date
 from tracecraft.session import materialize
 
-#: Numbers of techniques, of new ones, and of tactics in a day that count as a trait.
-LEVELS = {"techniques": (3, 5, 8), "new_techniques": (1, 3, 5), "tactics": (3, 5, 7)}
+#: Numbers of kinds, of new ones, and of tactics in a day that count as a trait.
+LEVELS = {"kinds": (2, 3, 5), "new_kinds": (1, 2, 3), "tactics": (3, 5, 7)}
 PASSES = 50
 #: The fit ends once no chance moves by more than this.
 SETTLED = 1e-4
@@ -30,40 +31,33 @@ PRIOR_DAYS = 0.5
 
 
 def host_days(alerts: DataFrame, before: DataFrame | None = None) -> DataFrame:
-    """``(host, event_date, n_alerts, techniques, n_new, traits)`` of every host and day with alerts.
+    """``(host, event_date, n_alerts, kinds, n_new, traits)`` of every host and day with alerts.
 
     ``alerts`` and ``before`` have ``host, ts, tactics, techniques``; days of ``before``
-    only tell which techniques a host had shown by then. On a host's very first day
-    none counts as new. Hosts go by their short name in lower case. Alerts without a
-    host or time are left out.
+    only tell which kinds of alert a host had shown by then. On a host's very first day
+    none counts as new. Hosts go by their short name in lower case. Alerts without
+    techniques are of no kind, and those without a host or time are left out.
     """
     wanted = ["host", "ts", "tactics", "techniques"]
-    rows = alerts.select(*wanted, F.lit(True).alias("asked"))
+    rows = alerts.select(*wanted, F.lit(1).alias("asked"))
     if before is not None:
-        rows = rows.unionByName(before.select(*wanted, F.lit(False).alias("asked")))
+        rows = rows.unionByName(before.select(*wanted, F.lit(0).alias("asked")))
+    kind = F.array_join(F.array_sort(F.transform("techniques", F.trim)), ", ")
     shown = (
         rows.where("host is not null and ts is not null")
-        .select(F.lower(host_prefix("host")).alias("host"), utc_date("ts").alias("event_date"), "asked", "tactics",
-                F.explode_outer("techniques").alias("technique"))
-        .groupBy("host", "event_date", F.trim("technique").alias("technique"))
-        # An alert counts once, at its first technique or with none.
-        .agg(F.max("asked").alias("asked"), F.flatten(F.collect_set("tactics")).alias("tactics"))
+        .groupBy(F.lower(host_prefix("host")).alias("host"), utc_date("ts").alias("event_date"), F.when(kind != "", kind).alias("kind"))
+        .agg(F.sum("asked").alias("n"), F.flatten(F.collect_set("tactics")).alias("tactics"))
     )
-    known = Window.partitionBy("host")
-    is_new = (F.col("event_date") == F.min("event_date").over(Window.partitionBy("host", "technique"))) & (
-        F.col("event_date") > F.min("event_date").over(known)
-    )
-    days = shown.withColumn("is_new", is_new & F.col("technique").isNotNull()).where("asked").groupBy("host", "event_date").agg(
-        F.array_sort(F.collect_set("technique")).alias("techniques"), F.sum(F.col("is_new").cast("int")).alias("n_new"),
+    first_shown = F.min("event_date").over(Window.partitionBy("host", "kind"))
+    first_day = F.min("event_date").over(Window.partitionBy("host"))
+    is_new = F.col("kind").isNotNull() & (F.col("event_date") == first_shown) & (F.col("event_date") > first_day)
+    days = shown.withColumn("is_new", is_new.cast("int")).where("n > 0").groupBy("host", "event_date").agg(
+        F.sum("n").alias("n_alerts"), F.array_sort(F.collect_set("kind")).alias("kinds"), F.sum("is_new").alias("n_new"),
         F.size(F.array_distinct(F.flatten(F.collect_list("tactics")))).alias("n_tactics"),
     )
-    counts = alerts.where("host is not null and ts is not null").groupBy(
-        F.lower(host_prefix("host")).alias("host"), utc_date("ts").alias("event_date")
-    ).agg(F.count("*").alias("n_alerts"))
-    sizes = {"techniques": F.size("techniques"), "new_techniques": F.col("n_new"), "tactics": F.col("n_tactics")}
+    sizes = {"kinds": F.size("kinds"), "new_kinds": F.col("n_new"), "tactics": F.col("n_tactics")}
     levels = [F.when(sizes[what] >= n, F.lit(f"{what}>={n}")) for what, steps in LEVELS.items() for n in steps]
-    traits = F.concat("techniques", F.array_compact(F.array(*levels)))
-    return days.join(counts, ["host", "event_date"]).select("host", "event_date", "n_alerts", "techniques", "n_new", traits.alias("traits"))
+    return days.select("host", "event_date", "n_alerts", "kinds", "n_new", F.concat("kinds", F.array_compact(F.array(*levels))).alias("traits"))
 
 
 @dataclass(frozen=True)

@@ -60,6 +60,6 @@ def admin_or_adversary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     past = materialize(dedupe_alerts(src.stored_alerts(spark, data_dir)), "past-alerts")
     alerts = materialize(backfill_alerts(prepared_events(spark, data_dir, builtin_rules())), "alerts")
     return judge_days(host_days(alerts, past), fit(host_days(past))).select(
-        "host", "event_date", "n_alerts", F.size("techniques").alias("n_techniques"), F.col("n_new").cast("int").alias("n_new_techniques"),
+        "host", "event_date", "n_alerts", F.size("kinds").alias("n_kinds"), F.col("n_new").alias("n_new_kinds"),
         "adversary_chance", "verdict",
     )
