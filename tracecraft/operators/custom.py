@@ -3,7 +3,8 @@
 Each rule names a channel, event codes, one ``event_data`` field and a regex.
 The rule table is joined to the events, so rules run as a distributed join
 whatever their number, and a pattern is compiled by the same Java regex
-engine that evaluates it. Rules that cannot run are reported, not dropped
+engine that evaluates it. With many rules, an event first meets only those
+whose patterns can match it. Rules that cannot run are reported, not dropped
 silently.
 """
 
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 
 from tracecraft import schema as S
 from tracecraft.operators.normalize import event_uid, resolved_host
+from tracecraft.operators.patterns import needs_met, with_required_text
+from tracecraft.session import materialize
 
+#: Up to so many rules, counted once for each event code, are tried on every event of their kind.
+FEW_RULES = 200
 
 
 def latest_rules(rules: DataFrame) -> DataFrame:
@@ -113,12 +118,25 @@ def detect_user_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     ts, tactics, techniques``, the label arrays without repeats in first-seen
     order. A null field never matches,
     with or without ``negate``.
+
+    With more than ``FEW_RULES``, one pass over each event finds which of the texts
+    that patterns need it holds, and only those patterns are tried on it.
     """
     runnable = runnable_rules(rules)
     names = events.schema["event_data"].dataType.names
-    small = runnable
-    cond = (events["log_name"] == small["r_log_name"]) & (events["event_id"] == small["r_event_id"])
-    joined = events.join(small, cond).withColumn("_value", _field_value(F.col("field"), names))
+    same_kind = lambda events, rules: (events["log_name"] == rules["r_log_name"]) & (events["event_id"] == rules["r_event_id"])
+    if runnable.count() <= FEW_RULES:
+        joined = events.join(runnable, same_kind(events, runnable))
+    else:
+        runnable = materialize(with_required_text(runnable), "rules-by-needed-text")
+        needs = sorted(r[0] for r in runnable.where("needed is not null").select("needed").distinct().collect())
+        picky, others = runnable.where("needed is not null"), runnable.where("needed is null").drop("needed")
+        meeting = events.withColumn("_met", F.explode(needs_met(needs)))
+        joined = (
+            meeting.join(picky, same_kind(meeting, picky) & (F.col("_met") == F.col("needed"))).drop("_met", "needed")
+            .unionByName(events.join(others, same_kind(events, others)))
+        )
+    joined = joined.withColumn("_value", _field_value(F.col("field"), names))
     hit = F.regexp_like(F.col("_value"), F.col("pattern"))
     matched = joined.where(F.col("_value").isNotNull() & F.when(F.col("negate"), ~hit).otherwise(hit))
     return matched.select("rule_id", "event_uid", "rule_version", "host", "ts", "tactics", "techniques")
