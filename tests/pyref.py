@@ -32,10 +32,10 @@ def integer(text):
     return None
 
 
-def events(data_dir: str) -> list[dict]:
+def events(data_dir: str, table: str = "winlog_events") -> list[dict]:
     """Delivered documents reduced to one per event identity, smallest ``doc_id`` kept."""
     best: dict[str, dict] = {}
-    for r in rows(data_dir, "winlog_events"):
+    for r in rows(data_dir, table):
         beat = r["beat"] or {}
         host = next((v for v in (r["computer_name"], r["host"], beat.get("hostname")) if v is not None), None)
         ts = r["event_time"]

@@ -20,6 +20,7 @@ from tracecraft.operators import correlate
 from tracecraft.operators.assess import host_coverage, host_progression, verdict, with_known_tactics
 from tracecraft.operators.custom import detect_user_rules, edited_rules, rule_events, rule_fields, runnable_rules, skipped_rules
 from tracecraft.operators.detect import detect, rule_candidates, rule_channels
+from tracecraft.operators.host_counts import daily_hosts, hosts_in_all_ranges
 from tracecraft.operators.normalize import normalize_events as normalize, timed_events, with_event_date
 from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules, custom_rule, net, proc
 from tracecraft.session import materialize, read_written, run_dir, store_dir
@@ -222,6 +223,16 @@ def distinct_hosts_per_rule_approx(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def distinct_hosts_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many hosts each rule fired in any range of days, from one stored summary per rule and day.
+
+    The numbers are exact.
+    """
+    alerts = backfill_alerts(prepared_events(spark, data_dir, builtin_rules()))
+    ranges = hosts_in_all_ranges(materialize(daily_hosts(alerts), "daily-hosts"))
+    return ranges.select("rule_id", "from_date", "to_date", F.col("n_hosts").cast("double").alias("n_hosts_approx"))
+
+
 def host_assessment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: corrected detection, then a per-host verdict from tactic coverage and order.
 

@@ -10,8 +10,10 @@ from tracecraft.functions.text import host_prefix
 from tracecraft.operators.behaviour import fit, host_days, judge_days
 from tracecraft.operators.chains import rare_chains
 from tracecraft.operators.detect import detect, rule_candidates
+from tracecraft.operators.indicators import indicator_hits
 from tracecraft.operators.movement import movement_paths
 from tracecraft.operators.normalize import timed_events
+from tracecraft.operators.sequences import frequent_sequences
 from tracecraft.plans.dashboard import dedupe_alerts
 from tracecraft.plans.detection import backfill_alerts, prepared_events
 from tracecraft.rules import builtin_rules, proc
@@ -41,14 +43,18 @@ def lateral_movement_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement_paths(starts, moves)
 
 
+def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents delivered in time and those read from the hosts later."""
+    return src.winlog_events(spark, data_dir).unionByName(src.recovered_events(spark, data_dir))
+
+
 #: What a chain of programs needs of a process start.
 START_COLUMNS = ("ts", "host", "log_name", "event_id", "image", "process_guid", "parent_process_guid")
 
 
 def rare_process_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual the chain of programs is that led to each process, over delivered and recovered events."""
-    raw = src.winlog_events(spark, data_dir).unionByName(src.recovered_events(spark, data_dir))
-    starts = timed_events(raw, (S.SYSMON,), START_COLUMNS).where(proc() & F.col("image").isNotNull())
+    starts = timed_events(all_documents(spark, data_dir), (S.SYSMON,), START_COLUMNS).where(proc() & F.col("image").isNotNull())
     return rare_chains(starts)
 
 
@@ -63,3 +69,16 @@ def admin_or_adversary_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "host", "event_date", "n_alerts", F.size("kinds").alias("n_kinds"), F.col("n_new").alias("n_new_kinds"),
         "adversary_chance", "verdict",
     )
+
+
+def indicator_hunt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the whole history that hold an address or file hash known from other attacks.
+
+    Finds hosts that were hit before anyone knew the signs.
+    """
+    return indicator_hits(all_documents(spark, data_dir), src.indicators(spark, data_dir))
+
+
+def frequent_attack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which orders rules fire within four hours on at least two hosts and one host in twenty."""
+    return frequent_sequences(backfill_alerts(prepared_events(spark, data_dir, builtin_rules())))

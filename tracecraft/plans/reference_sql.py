@@ -232,6 +232,13 @@ FROM alerts GROUP BY ALL"""
 WRITE_BY_CHANNEL_SQL = _alerts(_CORRECTED) + """
 SELECT event_date, log_name, count(*) AS n_alerts FROM alerts GROUP BY ALL"""
 
+HOSTS_IN_RANGES_SQL = _alerts(_CORRECTED) + """,
+fired AS (SELECT DISTINCT rule_id, host, event_date AS day FROM alerts),
+days AS (SELECT DISTINCT day FROM fired)
+SELECT rule_id, f.day AS from_date, t.day AS to_date, CAST(count(DISTINCT host) AS DOUBLE) AS n_hosts_approx
+FROM days f JOIN days t ON f.day <= t.day JOIN fired h ON h.day BETWEEN f.day AND t.day
+GROUP BY ALL"""
+
 HOST_ASSESSMENT_REPORT_SQL = _alerts(_CORRECTED) + """,
 scope(tactic) AS (VALUES ('Persistence'), ('Privilege Escalation'), ('Defense Evasion'), ('Discovery'),
                          ('Lateral Movement'), ('Execution'), ('Command and Control')),
@@ -512,6 +519,7 @@ QUERIES = {
     "rule_hit_counts": RULE_HIT_COUNTS_SQL,
     "rule_slice_counts": RULE_SLICE_COUNTS_SQL,
     "write_by_channel": WRITE_BY_CHANNEL_SQL,
+    "distinct_hosts_any_range": HOSTS_IN_RANGES_SQL,
     "host_assessment_report": HOST_ASSESSMENT_REPORT_SQL,
     "followed_by": FOLLOWED_BY_SQL,
     "stream_correlate": FOLLOWED_BY_SQL,

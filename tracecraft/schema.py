@@ -77,6 +77,17 @@ STORED_ALERT = T.StructType(
     ]
 )
 
+INDICATOR = T.StructType(
+    [
+        T.StructField("indicator_id", _L),
+        T.StructField("kind", _S),
+        T.StructField("value", _S),
+        T.StructField("feed", _S),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_until", T.TimestampType()),
+    ]
+)
+
 USER_RULE = T.StructType(
     [
         T.StructField("rule_id", _S),

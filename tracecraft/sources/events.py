@@ -44,6 +44,11 @@ def recovered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "recovered_events", S.WINLOG_EVENT)
 
 
+def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses and file hashes known from other attacks."""
+    return read_table(spark, data_dir, "indicators", S.INDICATOR)
+
+
 def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alert_index", S.STORED_ALERT)
 
