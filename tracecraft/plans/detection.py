@@ -22,10 +22,11 @@ from tracecraft.operators.custom import detect_user_rules, edited_rules, rule_ev
 from tracecraft.operators.detect import detect, rule_candidates, rule_channels
 from tracecraft.operators.host_counts import daily_hosts, hosts_in_all_ranges
 from tracecraft.operators.normalize import normalize_events as normalize, timed_events, with_event_date
+from tracecraft.operators.repair import judge_again
 from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules, custom_rule, net, proc
 from tracecraft.session import materialize, read_written, run_dir, store_dir
 from tracecraft.sources import events as src
-from tracecraft.sources.sinks import replace_days, replace_rules, upsert_alerts, write_alerts, write_rule_alerts
+from tracecraft.sources.sinks import replace_days, replace_events, replace_rules, upsert_alerts, write_alerts, write_rule_alerts
 from tracecraft.sources.sinks import write_by_channel as write_partitioned
 
 RULE_OUTPUT = ["profile", "rule_id", "event_uid", "host", "ts", "log_name", "event_id", "record_number", "tactics", "techniques"]
@@ -179,6 +180,25 @@ def detect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_days(backfill_alerts(events), store_dir(spark, data_dir, "alerts")).select(*S.ALERT_COLUMNS)
 
 
+def repair_alerts(raw: DataFrame, late: DataFrame, store: str) -> DataFrame:
+    """Add the events of ``late`` to a store of built-in alerts over ``raw``; returns the alerts it gained.
+
+    The store ends as if all events had arrived in time: old events gain alerts whose
+    partner came late, and an event that a late copy tells otherwise may lose some.
+    ``late_event`` tells alerts of events that ``raw`` doesn't have.
+    """
+    events, alerts = judge_again(raw, late, builtin_rules())
+    gained = replace_events(alerts.select(*S.ALERT_COLUMNS), store, events)
+    return gained.join(events.select("event_uid", "late_event"), "event_uid").select(*S.ALERT_COLUMNS, "late_event")
+
+
+def late_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that a store of the delivered events gains from events read from the hosts later."""
+    store = store_dir(spark, data_dir, "repaired-alerts")
+    replace_days(backfill_alerts(prepared_events(spark, data_dir, builtin_rules())), store)
+    return repair_alerts(src.winlog_events(spark, data_dir), src.recovered_events(spark, data_dir), store)
+
+
 def detect_literal_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 rules as originally coded (literal profile), written like the backfill.
 

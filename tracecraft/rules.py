@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecraft.functions.text import host_prefix, matches_all, path_basename
-from tracecraft.operators.correlate import THIRTY_MINUTES, children_of, followed_by, has_follower
+from tracecraft.operators.correlate import THIRTY_MINUTES, TWO_MINUTES, children_of, followed_by, has_follower
 from tracecraft.functions.time import to_micros
 from tracecraft.schema import SECURITY, SYSMON, SYSTEM
 
@@ -40,6 +40,10 @@ class Rule:
     correlation rule has ``correlate``: a function from normalised events to
     the matching events; ``reads`` tells which events it can need, as partners
     or as matches (none given: all). ``channels`` lists the log names the rule reads.
+
+    ``seeks`` and ``offers`` are arrays of keys that tell which events a correlation
+    rule can pair: a match seeks a key that its partner offers. Null keys pair nothing.
+    With them a stored result can be repaired around single events.
     """
 
     rule_id: str
@@ -52,6 +56,8 @@ class Rule:
     duration: dt.timedelta = SLICE
     profile: str = "corrected"
     reads: Column | None = None
+    seeks: Column | None = None
+    offers: Column | None = None
 
     @property
     def is_row_rule(self) -> bool:
@@ -214,6 +220,10 @@ def _reg_start(profile: str) -> Column:
     return ((_c("log_name") == SYSMON) if profile == "literal" else proc()) & _re("image", "reg.exe")
 
 
+def _start_key(guid: str) -> Column:
+    return F.concat(F.lit("start:"), _c("host"), F.lit(":"), _c(guid))
+
+
 def reg_from_shell(profile: str) -> Callable[[DataFrame], DataFrame]:
     """R02: ``reg.exe`` started from a shell that R01 flagged.
 
@@ -251,6 +261,12 @@ def rpc_dynamic() -> Column:
     return net() & (_c("source_port") >= 49152) & (_c("destination_port") >= 49152)
 
 
+def _pair_key(later: int = 0) -> Column:
+    """The address pair with the number of its two minutes, or of ones ``later``."""
+    bucket = F.floor(F.unix_micros(_c("ts")) / F.lit(to_micros(TWO_MINUTES))) + F.lit(later)
+    return F.concat(F.lit("pair:"), _c("source_ip"), F.lit(">"), _c("destination_ip"), F.lit("@"), bucket.cast("string"))
+
+
 def _rpc_sides(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.where(rpc_mapper()), events.where(rpc_dynamic())
 
@@ -291,12 +307,21 @@ def builtin_rule(rule_id: str, profile: str = "corrected") -> Rule:
     name, tactics, techniques = RULE_LABELS[rule_id]
     if profile == "literal":
         techniques = LITERAL_TECHNIQUE_OVERRIDES.get(rule_id, techniques)
+    corrected = profile == "corrected"
     if rule_id == "R02":
+        links = {
+            "seeks": F.when(_reg_start(profile), F.array(_start_key("parent_process_guid"))),
+            "offers": F.when(_cmd_spawn(), F.array(_start_key("process_guid"))),
+        }
         return Rule(rule_id, name, tuple(tactics), tuple(techniques), (SYSMON,), correlate=reg_from_shell(profile), profile=profile,
-                    reads=_cmd_spawn() | _reg_start(profile))
+                    reads=_cmd_spawn() | _reg_start(profile), **(links if corrected else {}))
     if rule_id == "R11":
+        links = {
+            "seeks": F.when(rpc_mapper(), F.array(_pair_key(), _pair_key(later=1))),
+            "offers": F.when(rpc_dynamic(), F.array(_pair_key())),
+        }
         return Rule(rule_id, name, tuple(tactics), tuple(techniques), (SYSMON,), correlate=rpc_activity(profile), profile=profile,
-                    reads=rpc_mapper() | rpc_dynamic())
+                    reads=rpc_mapper() | rpc_dynamic(), **(links if corrected else {}))
     channels = {"R20": (SYSTEM, SECURITY), "R21": (SYSTEM,), "R22": (SECURITY,), "R23": (SECURITY,)}
     return Rule(
         rule_id, name, tuple(tactics), tuple(techniques), channels.get(rule_id, (SYSMON,)),
