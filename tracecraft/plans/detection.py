@@ -23,7 +23,7 @@ from tracecraft.operators.detect import detect, rule_candidates, rule_channels
 from tracecraft.operators.host_counts import daily_hosts, hosts_in_all_ranges
 from tracecraft.operators.normalize import normalize_events as normalize, timed_events, with_event_date
 from tracecraft.operators.repair import judge_again
-from tracecraft.rules import PROFILES, RULE_IDS, builtin_rule, builtin_rules, custom_rule, net, proc
+from tracecraft.rules import PROFILES, RULE_IDS, Rule, builtin_rule, builtin_rules, custom_rule, net, proc
 from tracecraft.session import materialize, read_written, run_dir, store_dir
 from tracecraft.sources import events as src
 from tracecraft.sources.sinks import replace_days, replace_events, replace_rules, upsert_alerts, write_alerts, write_rule_alerts
@@ -341,14 +341,19 @@ def command_series(events: DataFrame) -> DataFrame:
     return correlate.varied_series(events.where(proc()), program, SURVEY_PROGRAMS, 3, correlate.THIRTY_MINUTES)
 
 
+def command_series_rule() -> Rule:
+    """``command_series`` with its labels, as a user would plug it in."""
+    return custom_rule("X01", ["Discovery", "Execution"], ["Command-Line Interface"], transform=command_series,
+                       channels=(S.SYSMON,), name="Quick series of survey commands", reads=survey_start())
+
+
 def plugin_analytic_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of a user's own multi-event analytic, run and stored together with the built-in rules.
 
     Shows how an analytic of several events is plugged in: a function from events
     to the matching ones, with its labels, is all that detection needs.
     """
-    mine = custom_rule("X01", ["Discovery", "Execution"], ["Command-Line Interface"], transform=command_series,
-                       channels=(S.SYSMON,), name="Quick series of survey commands", reads=survey_start())
+    mine = command_series_rule()
     rules = builtin_rules() + [mine]
     alerts = detect(prepared_events(spark, data_dir, rules), rules).select(*S.ALERT_COLUMNS)
     return _write_and_read(alerts, run_dir(spark, "alerts")).where(F.col("rule_id") == mine.rule_id)

@@ -505,8 +505,15 @@ SELECT time_bucket(INTERVAL 30 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')
 GROUP BY slice_start
 HAVING slice_start + INTERVAL 30 MINUTE < (SELECT max(ts) FROM ev) - INTERVAL 10 MINUTE"""
 
+SILENT_HOSTS_SQL = _EVENTS + """,
+h AS (SELECT DISTINCT lower(split_part(host, '.', 1)) AS host, ts FROM ev),
+n AS (SELECT host, ts AS silent_from, lead(ts) OVER (PARTITION BY host ORDER BY ts) AS silent_until FROM h)
+SELECT * FROM n WHERE coalesce(silent_until, (SELECT max(ts) FROM h)) > silent_from + INTERVAL 12 HOUR"""
+
 QUERIES = {
     "plugin_analytic_detect": SURVEY_SERIES_SQL,
+    "stream_plugin_detect": SURVEY_SERIES_SQL,
+    "stream_silent_hosts": SILENT_HOSTS_SQL,
     "stream_detect_latency": WRITE_LATENCY_SQL,
     "stream_release_slices": RELEASED_SLICES_SQL,
     "alert_prevalence": ALERT_PREVALENCE_SQL,
