@@ -143,7 +143,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     again = materialize(first.join(repeated, ["id", "root"]).select(key("id"), key("mark"), key("root")).distinct(), "repeated-ids")
 
     same = (docs[id_col].cast("long") == F.col("_id")) & (F.xxhash64(docs[text_col].cast("string")) == F.col("_mark"))
-    single = docs.join(surplus.unionByName(again.drop("_root")), same, "left_anti")
+    # Written first, so that Spark knows its size and sends a short list to the documents instead of shuffling them.
+    listed = materialize(surplus.unionByName(again.drop("_root")), "listed-documents")
+    single = docs.join(listed, same, "left_anti")
     row = F.struct(*[docs[c] for c in docs.columns])
     chosen = docs.join(again, same).select("_id", "_root", row.alias("_row")).groupBy("_id", "_root").agg(
         F.min_by("_row", F.to_json("_row")).alias("_row")
