@@ -194,8 +194,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
                              F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("keep"))
     level = (F.col("loss") + PRIOR_CHARS * average) / (F.col("chars") + PRIOR_CHARS)
     at = lambda value, share: F.percentile_approx(value, F.lit(share), F.lit(10_000))
-    learned = known.groupBy(F.col("lang").alias("known_lang")).agg(
-        F.count("*").alias("n"), at(level, 0.5).alias("known_middle"), (at(level, quantile) - at(level, 0.5)).alias("known_spread")
+    learned = materialize(
+        known.groupBy(F.col("lang").alias("known_lang")).agg(
+            F.count("*").alias("n"), at(level, 0.5).alias("known_middle"), (at(level, quantile) - at(level, 0.5)).alias("known_spread")
+        ),
+        "trusted-languages",
     )
     from_middle = known.join(learned, F.col("lang").eqNullSafe(F.col("known_lang"))).select((level - F.col("known_middle")).alias("off"))
     usual = from_middle.agg(at(F.col("off"), quantile).alias("spread")).first()["spread"] or 0.0
@@ -203,12 +206,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     blend = lambda known_value, value: (
         F.coalesce(F.col("n") * F.col(known_value), F.lit(0.0)) + PRIOR_TEXTS * F.col(value)
     ) / (F.coalesce("n", F.lit(0)) + PRIOR_TEXTS)
-    limits = (
+    # One row per language: written first, so that Spark knows its size and needn't deal documents by language.
+    limits = materialize(
         scores.groupBy(F.col("lang").alias("limit_lang"))
         .agg(at(filled, 0.5).alias("middle"), (at(filled, 0.5) - at(filled, 0.25)).alias("quartile"))
         .withColumn("spread", F.greatest(F.lit(usual), QUARTILES * F.col("quartile")))
         .join(learned, F.col("limit_lang").eqNullSafe(F.col("known_lang")), "left")
-        .select("limit_lang", F.exp(blend("known_middle", "middle") + MARGIN * blend("known_spread", "spread")).alias("threshold"))
+        .select("limit_lang", F.exp(blend("known_middle", "middle") + MARGIN * blend("known_spread", "spread")).alias("threshold")),
+        "language-thresholds",
     )
     return (
         scores.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")))
