@@ -6,7 +6,7 @@ import re
 import xxhash
 
 from tracecraft.llm.components import connected_components
-from tracecraft.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
+from tracecraft.llm.near_duplicates import keep_one_per_group, near_duplicate_groups, near_links
 
 SCHEMA = "doc_id long, text string, id string, bits string"
 
@@ -78,6 +78,14 @@ def test_rows_that_repeat_an_id_are_judged_by_their_texts(spark):
         assert len(kept) == len(want) and {tuple(r) for r in kept} == want
 
 
+def test_cells_are_shuffled_however_small_the_fingerprints_are(spark, capsys, scratch):
+    spark.createDataFrame([(0, 0), (1, 1), (7, 7)], "node long, bits long").write.parquet(f"{scratch}/prints")
+    links = near_links(spark.read.parquet(f"{scratch}/prints"))
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in links.collect()} == {(0, 1), (1, 7)}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0

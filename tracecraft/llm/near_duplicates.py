@@ -101,7 +101,8 @@ def near_links(prints: DataFrame) -> DataFrame:
     right = cells.select("cell", F.col("bits").alias("bits_b"), F.col("node").alias("b"))
     apart = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     near = (F.col("bits_a") < F.col("bits_b")) & (apart <= MAX_BITS)
-    return left.join(right, (left["cell"] == right["cell"]) & near).select("a", "b").distinct()
+    # Spark takes the cells for no larger than the fingerprints they come from, and would gather them all in its driver.
+    return left.join(right.hint("merge"), (left["cell"] == right["cell"]) & near).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
