@@ -1,6 +1,7 @@
 """Hard negatives against scoring all rows, over vectors that the test draws."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,14 @@ def test_negatives_equal_scoring_all(spark, monkeypatch, pack_bytes, block):
     assert found == expected(range(len(data)), labels, data) + short and short
 
 
+def test_windows_are_shuffled_to_the_packs_however_few_are_asked(spark, capsys):
+    labels, data = drawn(800)
+    mine_hard_negatives(frame(spark, [(i, int(l), v.tolist()) for i, (l, v) in enumerate(zip(labels, data))])).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin(\(skew=true\))? \[cell#\d+, part#\d+\]", plan)
+    assert re.search(r"BroadcastHashJoin \[cell#\d+\], \[cell#\d+\], Inner, BuildRight", plan)
+
+
 def test_nothing_to_mine(spark):
     assert mine_hard_negatives(frame(spark, [])).count() == 0
     assert mine_hard_negatives(frame(spark, ODD[:7])).count() == 0

@@ -278,16 +278,19 @@ def best_in_windows(packs: DataFrame, windows: DataFrame, root: Root, k: int) ->
     """``(id, tag, rank, other, score)``: each window's ``k`` best vectors, ties to the smaller id.
 
     Windows go in blocks to the packs that they can meet; a pack that many windows ask for
-    meets their blocks one after another.
+    meets their blocks one after another. Spark takes the routed windows for no larger than
+    ``windows``, so the joins are named: only the few numbers of parts are sent to every task.
     """
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     parts = packs.groupBy("cell").agg(F.max("part").alias("last_part"))
-    routed = route(windows, root, k).join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), "last_part"))).withColumn(
+    routed = route(windows, root, k).join(F.broadcast(parts), "cell").withColumn("part", F.explode(F.sequence(F.lit(0), "last_part"))).withColumn(
         "block", F.pmod(F.xxhash64("id", "tag"), F.lit(blocks))
     )
     names = [c.split()[0] for c in WINDOW.split(", ")]
     grouped = routed.groupBy("cell", "part", "block").agg(F.collect_list(F.struct(*names)).alias("windows"))
-    met = packs.select("cell", "part", "dim", "ids", "labels", "data").join(grouped.drop("block"), ["cell", "part"])
+    # Packs are few and take long to search, so they are dealt thinly and not gathered by their size.
+    dealt = packs.select("cell", "part", "dim", "ids", "labels", "data").repartition(4 * max(1, packs.count()), "cell", "part")
+    met = dealt.join(grouped.drop("block").hint("merge"), ["cell", "part"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, pack = None, None
