@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -96,6 +97,14 @@ def test_matches_any_and_all(spark):
     assert _values(spark, lambda c: matches_all(c, ["cmd.exe", "/c"]), ["cmd.exe /c", "cmdxexe /c"]) == [True, False]
 
 
+def test_matches_all_takes_time_by_the_length_of_a_line_and_not_its_square(spark):
+    long = "x " * 200_000
+    began = time.monotonic()
+    texts = [long, f"{long}one\r\n{long}two", f"one\n{long}two one"]
+    assert _values(spark, lambda c: matches_all(c, ["one", "two"]), texts) == [False, False, True]
+    assert time.monotonic() - began < 30
+
+
 def test_path_basename_and_numbers(spark):
     paths = ["C:\\Windows\\System32\\cmd.exe", "cmd.exe", "C:\\dir\\", None]
     assert _values(spark, path_basename, paths) == ["cmd.exe", "cmd.exe", "", None]
