@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from helpers import raw_events, ts
 from tracecraft import schema as S
 from tracecraft.plans import dashboard, detection, streams
 from tracecraft.sources.events import tactic_order
@@ -97,6 +98,35 @@ def test_stream_correlate_equals_batch_pairs(spark, events_dir):
     assert _rows(got, cols) == _rows(detection.followed_by(spark, events_dir), cols)
 
 
+def test_stream_correlate_keeps_few_events_and_first_copies(spark, scratch):
+    """The events are made up."""
+    source, target, checkpoint = f"{scratch}/source", f"{scratch}/pairs", f"{scratch}/checkpoint"
+
+    def event(record, at, port=None, log_name=S.SYSMON, host="pc"):
+        data = {"SourceIp": "10.0.0.1", "DestinationIp": "10.0.0.2", "SourcePort": "50000", "DestinationPort": port}
+        return {"doc_id": f"{record}-{port}", "event_time": at, "host": host, "log_name": log_name, "event_id": 3 if port else 1,
+                "record_number": record, "event_data": data}
+
+    def run(*events):
+        raw_events(spark, [*events]).coalesce(1).write.mode("append").parquet(source)
+        query = live.stream_correlate(live.read_event_stream(spark, source), target, checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+        held = [s.numRowsTotal for s in query.recentProgress[-1].stateOperators if s.operatorName == "dedupeWithinWatermark"]
+        return held, sorted((r["m_ts"].second, r["e_ts"].second) for r in spark.read.parquet(target).collect())
+
+    others = [event(f"s{n}", ts(10, 5), log_name=S.SECURITY) for n in range(5)]
+    first = [event("1", ts(10, 0, 1), "135"), event("2", ts(10, 0, 2)), event("3", ts(10, 0, 3), "135", host=None), event("4", None, "135")]
+    assert run(*first, *others) == ([3, 3], [])
+    # A copy that comes later says otherwise about event 2; one of event 1 comes again.
+    later = [event("2", ts(10, 0, 2), "50001"), event("1", ts(10, 0, 1), "135"), event("5", ts(10, 0, 5), "50001")]
+    found = [(1, 5), (3, 5)]
+    assert run(*later, *later)[1] == found
+    # An event of another channel moves the watermark: state is dropped, and earlier events come too late.
+    assert run(event("s9", ts(12, 0), log_name=S.SECURITY)) == ([0, 0], found)
+    assert run(event("6", ts(11, 0, 6), "135"), event("7", ts(11, 0, 7), "50001")) == ([0, 0], found)
+
+
 def test_stream_detect_since_limits_history(spark, events_dir, scratch):
     import datetime as dt
 
