@@ -2,14 +2,15 @@
 
 import pytest
 
-from helpers import raw_events, ts
+from helpers import plan_text, raw_events, ts
+from tracecraft.operators import repair
 from tracecraft.operators.detect import rule_candidates
 from tracecraft.operators.repair import judge_again
 from tracecraft.plans import detection
 from tracecraft.plans.detection import backfill_alerts, repair_alerts
 from tracecraft.rules import builtin_rules, custom_rule
 from tracecraft.schema import SYSMON
-from tracecraft.session import read_written
+from tracecraft.session import materialize, read_written
 from tracecraft.sources import events as src
 from tracecraft.sources.sinks import replace_days
 
@@ -71,6 +72,18 @@ def test_only_touched_events_are_judged_again(spark):
     assert events.count() == 1 and "R02" in {r["rule_id"] for r in alerts.collect()}
 
 
+def test_stored_documents_are_read_three_times(spark, scratch, monkeypatch):
+    raw_events(spark, [doc("b-reg", REG, ts(10, 5)), doc("b-call", CALL, ts(11, 59, 59), 3)]).write.parquet(f"{scratch}/stored")
+    plans = []
+    monkeypatch.setattr(repair, "materialize", lambda df, name: plans.append(plan_text(df)) or materialize(df, name))
+    late = raw_events(spark, [doc("c-shell", SHELL, ts(10, 0)), doc("c-next", CALL | {"DestinationPort": "50001"}, ts(12, 0, 1), 3)])
+    events, _ = judge_again(src.read_events(spark, f"{scratch}/stored"), late, builtin_rules())
+    # For copies of late events, for the keys of partners and for the events to judge.
+    assert sum(plan.count(f"{scratch}/stored]") for plan in plans) == 3
+    assert "Join" not in plan_text(events)
+    assert sorted(r["late_event"] for r in events.collect()) == [False, False, True, True]
+
+
 def test_rules_without_known_partners_are_refused(spark):
     mine = custom_rule("U", [], [], transform=lambda events: events)
     with pytest.raises(ValueError):

@@ -21,7 +21,7 @@ from tracecraft.session import materialize
 
 def _keys(columns: list[Column]) -> Column:
     none = F.array().cast("array<string>")
-    return F.explode(F.array_compact(F.concat(none, *[F.coalesce(c, none) for c in columns])))
+    return F.array_compact(F.concat(none, *[F.coalesce(c, none) for c in columns]))
 
 
 def changed_events(documents: DataFrame, late: DataFrame) -> DataFrame:
@@ -52,17 +52,20 @@ def judge_again(raw: DataFrame, late: DataFrame, rules: list[Rule]) -> tuple[Dat
     before, after = (event_columns(timed_rows(df, channels)) for df in (raw, late))
     changed = materialize(changed_events(before, after), "changed-events")
     documents = before.unionByName(after)
-    pairing = documents.where(reduce(or_, [r.reads for r in joined], F.lit(False)))
-    seeks, offers = (_keys([getattr(r, side) for r in joined]).alias("key") for side in ("seeks", "offers"))
+    seeks, offers = (_keys([getattr(r, side) for r in joined]).alias(side) for side in ("seeks", "offers"))
+    pairing = materialize(
+        documents.where(reduce(or_, [r.reads for r in joined], F.lit(False))).select("event_uid", seeks, offers), "pairing-keys"
+    )
 
-    def partners(events: DataFrame, theirs: Column, ours: Column) -> DataFrame:
+    def partners(events: DataFrame, theirs: str, ours: str) -> DataFrame:
         """Ids of events with a key of ``ours`` that one of ``events`` has among ``theirs``."""
-        keys = pairing.join(events, "event_uid", "left_semi").select(theirs).distinct()
-        return pairing.select("event_uid", ours).join(keys, "key", "left_semi").select("event_uid")
+        keys = pairing.join(events, "event_uid", "left_semi").select(F.explode(theirs).alias("key")).distinct()
+        return pairing.select("event_uid", F.explode(ours).alias("key")).join(keys, "key", "left_semi").select("event_uid")
 
-    touched = materialize(changed.select("event_uid").unionByName(partners(changed, offers, seeks)).distinct(), "touched-events")
-    needed = touched.unionByName(partners(touched, seeks, offers)).distinct()
+    seeking = partners(changed, "offers", "seeks").withColumn("late_event", F.lit(False))
+    touched = materialize(changed.unionByName(seeking).groupBy("event_uid").agg(F.max("late_event").alias("late_event")), "touched-events")
+    needed = touched.select("event_uid").unionByName(partners(touched, "seeks", "offers")).distinct()
     events = materialize(deduplicate(documents.join(needed, "event_uid", "left_semi")), "events-to-judge")
     alerts = materialize(detect(events, rules).join(touched, "event_uid", "left_semi"), "new-alerts")
-    dated = events.select("event_uid", utc_date(F.col("ts")).alias("event_date")).join(touched, "event_uid", "left_semi")
-    return dated.join(changed, "event_uid", "left").withColumn("late_event", F.coalesce("late_event", F.lit(False))), alerts
+    judged = events.select("event_uid", utc_date(F.col("ts")).alias("event_date")).join(touched, "event_uid")
+    return materialize(judged, "judged-events"), alerts
