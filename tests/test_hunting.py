@@ -6,12 +6,14 @@ import random
 from collections import Counter, defaultdict
 
 import pyref
-from helpers import normalized, ts
+from helpers import normalized, plan_text, ts
+from tracecraft.operators import chains
 from tracecraft.operators.behaviour import fit, host_days, judge_days
 from tracecraft.operators.chains import program_chains, rare_chains
 from tracecraft.operators.movement import movement_paths
 from tracecraft.plans import detection, hunting
 from tracecraft.schema import SYSMON
+from tracecraft.session import materialize
 
 
 def plain_paths(starts, moves):
@@ -100,6 +102,21 @@ def test_chains_equal_walking_up(spark):
     assert {tuple(r["chain"]): r["n_starts"] for r in rare_chains(starts).collect()} == counts
 
 
+def test_only_starts_with_relatives_are_walked(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(chains, "materialize", lambda df, name: written.append((name, df.count(), plan_text(df))) or materialize(df, name))
+    specs = [("a", None, "pc"), ("b", "a", "pc"), ("c", "b", "pc"), ("a", None, None), ("x", "a", None), (None, None, "pc"), ("d", "gone", "pc"), ("e", "", "pc")]
+    starts = normalized(spark, [
+        {"doc_id": str(i), "event_time": ts(1, 0, i), "log_name": SYSMON, "event_id": 1, "record_number": str(i), "host": host,
+         "event_data": {"Image": f"C:\\{i}.exe", "ProcessGuid": guid, "ParentProcessGuid": up}} for i, (guid, up, host) in enumerate(specs)
+    ])
+    found = sorted("".join(name[0] for name in r["chain"]) for r in program_chains(starts).collect())
+    assert found == ["0", "01", "012", "3", "4", "5", "6", "7"]
+    assert {n for name, n, _ in written if name == "chain-ends"} == {3}
+    # The parent's program comes with the parent, and isn't looked up again.
+    assert [plan.count("Join type:") for name, _, plan in written if name == "program-links"] == [1]
+
+
 def test_a_planted_chain_is_the_rarest(spark):
     usual = [("explorer", "outlook", "winword"), ("explorer", "chrome", "chrome"), ("services", "svchost", "taskhost")] * 30
     raw, number = [], 0

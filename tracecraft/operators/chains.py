rare_process_chains: bring a parent's program along with the parent

Symptom: scoring chains of programs read the written process starts over and over, more often the deeper the chains are.
Evidence: after each start's parent was found, two more joins with all starts looked up the programs and times of both; then every pass that lengthens the chains read, shuffled and wrote all starts, even those without parent and child.
Fix: the join that finds the parent brings these columns along; starts without parent and child stay out of the passes, and only starts that are parents are looked up.
Effect: at 1 GB of input CPU 598 -> 446 s, shuffle 2.86 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1507 -> 1186 s, shuffle 19.28 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 22.45 -> 15.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 189 MB; with hot keys, at 1 GB of input CPU 487 -> 446 s, shuffle 2.62 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -11,26 +11,29 @@ from tracecraft.session import materialize
 
 
 def start_links(starts: DataFrame) -> DataFrame:
-    """``(event_uid, host, ts, program, up, surprise, at_once)`` of every process start.
+    """``(event_uid, host, ts, program, up, surprise, at_once, leads)`` of every process start.
 
     ``up`` is the start of its parent, ``surprise`` is how unusual it is for the
     parent's program to start this one: -log2 of the share of such links among all links
-    from the parent's program. ``at_once`` tells that both have the same time.
+    from the parent's program. ``at_once`` tells that both have the same time, ``leads``
+    that the start is itself a parent.
     """
     nodes = materialize(
         starts.select("event_uid", "host", "ts", "process_guid", "parent_process_guid", F.lower(path_basename("image")).alias("program")), "program-starts"
     )
-    parents = owning_starts(nodes.where("parent_process_guid is not null"), nodes.where("process_guid is not null"), "parent_process_guid")
-    above = nodes.select(F.col("event_uid").alias("start_uid"), F.col("program").alias("parent"), F.col("ts").alias("parent_ts"))
-    linked = materialize(parents.join(above, "start_uid").join(nodes, "event_uid"), "program-links")
+    linked = materialize(owning_starts(
+        nodes.where("parent_process_guid is not null"), nodes.where("process_guid is not null"), "parent_process_guid", ("program",), ("program", "ts")
+    ).withColumnRenamed("start_program", "parent"), "program-links")
     pairs = materialize(linked.groupBy("parent", "program").agg(F.count("*").alias("n")), "program-pairs")
     chance = pairs.join(pairs.groupBy("parent").agg(F.sum("n").alias("total")), "parent").select(
         "parent", "program", F.log2(F.col("total") / F.col("n")).alias("surprise")
     )
-    up = linked.join(chance, ["parent", "program"]).select(
-        "event_uid", F.col("start_uid").alias("up"), "surprise", (F.col("ts") == F.col("parent_ts")).alias("at_once")
+    up = linked.join(chance, ["parent", "program"]).select("event_uid", F.col("start_uid").alias("up"), "surprise", "start_ts")
+    parents = materialize(linked.select(F.col("start_uid").alias("event_uid")).distinct(), "parent-starts").withColumn("leads", F.lit(True))
+    return nodes.join(up, "event_uid", "left").join(parents, "event_uid", "left").select(
+        "event_uid", "host", "ts", "program", "up", "surprise", (F.col("ts") == F.col("start_ts")).alias("at_once"),
+        F.coalesce("leads", F.lit(False)).alias("leads"),
     )
-    return nodes.select("event_uid", "host", "ts", "program").join(up, "event_uid", "left")
 
 
 def loop_chains(links: DataFrame) -> DataFrame:
@@ -60,22 +63,26 @@ def program_chains(starts: DataFrame) -> DataFrame:
 
     Each pass doubles the length of the known ends of all chains, so their number grows
     with the logarithm of the depth, which has no limit. A walk up a loop of links stops
-    before a start repeats.
+    before a start repeats. Starts without parent and child take no part in the passes, and
+    only parents are looked up.
     """
     links = materialize(start_links(starts), "start-links")
     loops = loop_chains(links).select("event_uid", F.col("chain").alias("loop"), F.col("surprise").alias("loop_surprise"))
-    ends = materialize(links.join(loops, "event_uid", "left").select(
-        "event_uid", "host", "ts", F.when(F.col("loop").isNull(), F.col("up")).alias("up"),
+    alone = links.where("up is null and not leads").select("event_uid", "host", "ts", F.array("program").alias("chain"), F.lit(0.0).alias("surprise"))
+    ends = materialize(links.where("up is not null or leads").join(loops, "event_uid", "left").select(
+        "event_uid", "host", "ts", F.when(F.col("loop").isNull(), F.col("up")).alias("up"), "leads",
         F.coalesce("loop", F.array("program")).alias("chain"), F.coalesce("loop_surprise", "surprise", F.lit(0.0)).alias("surprise"),
     ), "chain-ends")
     while not ends.where("up is not null").isEmpty():
-        above = ends.select(F.col("event_uid").alias("up"), F.col("up").alias("next"), F.col("chain").alias("before"), F.col("surprise").alias("more"))
+        above = ends.where("leads").select(
+            F.col("event_uid").alias("up"), F.col("up").alias("next"), F.col("chain").alias("before"), F.col("surprise").alias("more")
+        )
         longer = ends.where("up is not null").join(above, "up").select(
-            "event_uid", "host", "ts", F.col("next").alias("up"), F.concat("before", "chain").alias("chain"),
+            "event_uid", "host", "ts", F.col("next").alias("up"), "leads", F.concat("before", "chain").alias("chain"),
             (F.col("more") + F.col("surprise")).alias("surprise"),
         )
         ends = materialize(ends.where("up is null").unionByName(longer), "chain-ends")
-    return ends.drop("up")
+    return ends.drop("up", "leads").unionByName(alone)
 
 
 def rare_chains(starts: DataFrame) -> DataFrame:

@@ -210,18 +210,27 @@ def varied_series(events: DataFrame, value: Column, values: tuple[str, ...], at_
     )
 
 
-def owning_starts(events: DataFrame, starts: DataFrame, guid: str) -> DataFrame:
+def owning_starts(
+    events: DataFrame, starts: DataFrame, guid: str, of_event: tuple[str, ...] = (), of_start: tuple[str, ...] = ()
+) -> DataFrame:
     """``(event_uid, start_uid)``: the process start that each event's ``guid`` column names.
 
     It is another event on the same host with that ``process_guid``, not later than
     the event; of several the latest, then the one with the smallest ``event_uid``.
-    Events without such a start are left out.
+    Events without such a start are left out. Columns ``of_event`` come along under their
+    names and those ``of_start`` with ``start_`` before them, so that neither is looked up again.
     """
-    named = events.select("event_uid", "host", F.col(guid).alias("process_guid"), "ts")
-    begun = starts.select("host", "process_guid", F.col("event_uid").alias("start_uid"), F.col("ts").alias("start_ts"))
-    pairs = named.join(begun, ["host", "process_guid"]).where("start_ts <= ts and start_uid <> event_uid")
-    best = F.min(F.struct((-_micros("start_ts")).alias("age"), "start_uid"))
-    return pairs.groupBy("event_uid").agg(best.alias("best")).select("event_uid", "best.start_uid")
+    named = events.select("event_uid", "host", F.col(guid).alias("process_guid"), "ts", *of_event)
+    brought = [f"start_{c}" for c in of_start]
+    begun = starts.select(
+        "host", "process_guid", F.col("event_uid").alias("start_uid"), F.col("ts").alias("begun_ts"),
+        *[F.col(c).alias(name) for c, name in zip(of_start, brought)],
+    )
+    pairs = named.join(begun, ["host", "process_guid"]).where("begun_ts <= ts and start_uid <> event_uid")
+    best = F.min(F.struct((-_micros("begun_ts")).alias("age"), "start_uid", *brought))
+    return pairs.groupBy("event_uid", *of_event).agg(best.alias("best")).select(
+        "event_uid", "best.start_uid", *of_event, *[f"best.{name}" for name in brought]
+    )
 
 
 def root_starts(links: DataFrame) -> DataFrame:
